@@ -69,6 +69,13 @@ TARGETS: dict[str, list[Target]] = {
 }
 
 
+# Columns a target table names differently from the message.
+DERIVED = {
+    "accounts-raw": {"snapshot_date": "last_updated"},
+    "risk-scores-raw": {"verified_at": "evaluated_at"},
+}
+
+
 def read_feed_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Envelope stream. Offline the source is a folder or glob of Parquet envelopes; with
     ``fmt="kafka"`` the broker columns are renamed to the envelope's."""
@@ -120,8 +127,8 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
             decoded = feeds.decode(batch, topic).withColumn("ingest_timestamp", F.current_timestamp())
             decoded.persist()
             valid = decoded.filter(F.col("_reason").isNull())
-            if topic == "accounts-raw":
-                valid = valid.withColumn("snapshot_date", F.col("last_updated"))
+            for name, source in DERIVED.get(topic, {}).items():
+                valid = valid.withColumn(name, F.col(source))
             for t in spec_targets:
                 out = valid.select(*t.columns, *[fn().alias(name) for name, fn in t.partitions.items()])
                 _write_batch(out, f"{out_root}/{t.name}/batch={batch_id}", list(t.partitions))
