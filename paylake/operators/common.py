@@ -54,3 +54,9 @@ def round_half_up(col: Column, scale: int) -> Column:
 def pct(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """100 * numerator / denominator rounded; null when the denominator is 0 or null."""
     return F.round(F.try_divide(numerator * F.lit(100.0), denominator), scale)
+
+
+def decimal_mean(col: str) -> Column:
+    """Mean of a DECIMAL column as a double: the exact decimal sum divided by the count,
+    so the result does not depend on the order rows are summed in."""
+    return F.sum(col).cast("double") / F.count(col)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.timeutil import seconds_between, ts_lit, whole_days_between
-from paylake.operators.common import left_lookup, pct
+from paylake.operators.common import decimal_mean, left_lookup, pct
 
 CUSTOMER = ["customer_email", "customer_kyc_id"]
 MONEY_SUM = "decimal(25,2)"
@@ -52,7 +52,7 @@ def fraud_features(txns: DataFrame, cps: DataFrame) -> DataFrame:
     )
     by_cust = Window.partitionBy(*CUSTOMER).orderBy("_bucket")
     cust_stats = p.groupBy(*CUSTOMER).agg(
-        F.avg(F.col("amount").cast("double")).alias("customer_avg_amount"),
+        decimal_mean("amount").alias("customer_avg_amount"),
         F.stddev_samp(F.col("amount").cast("double")).alias("customer_stddev_amount"),
         F.count(F.lit(1)).alias("_total"),
     )
@@ -163,7 +163,7 @@ def counterparty_risk(txns: DataFrame, cps: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "executed").alias("successful_count"),
         F.count_if(F.col("status") == "failed").alias("failed_count"),
         F.sum("amount").cast(MONEY_SUM).alias("total_volume"),
-        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
+        decimal_mean("amount").alias("avg_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.count_distinct("customer_email").alias("unique_customers"),
@@ -184,7 +184,7 @@ def customer_profiles(txns: DataFrame) -> DataFrame:
         F.count_distinct("counterparty_id").alias("unique_counterparties"),
         F.count_distinct(F.to_date("transaction_date")).alias("active_days"),
         F.sum("amount").cast(MONEY_SUM).alias("total_spend"),
-        F.avg(F.col("amount").cast("double")).alias("avg_transaction"),
+        decimal_mean("amount").alias("avg_transaction"),
         F.stddev_samp(F.col("amount").cast("double")).alias("amount_volatility"),
         F.max("amount").alias("max_transaction"),
         F.min("transaction_date").alias("first_transaction_date"),
@@ -219,7 +219,7 @@ def settlement_breakdown(txns: DataFrame, cps: DataFrame) -> DataFrame:
     agg = txns.groupBy("counterparty_id", "status").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
-        F.avg(F.col("amount").cast("double")).alias("avg_amount"),
+        decimal_mean("amount").alias("avg_amount"),
         F.min("transaction_date").alias("oldest_transaction"),
         F.max("transaction_date").alias("newest_transaction"),
     )

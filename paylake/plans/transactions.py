@@ -105,7 +105,7 @@ SELECT p.transaction_id, p.customer_email, p.customer_kyc_id, p.counterparty_id,
     AS hours_since_last_transaction,
   count(*) OVER (PARTITION BY p.counterparty_id ORDER BY p.transaction_date ASC NULLS LAST
     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS counterparty_transaction_total,
-  avg(p.amount::DOUBLE) OVER (PARTITION BY p.customer_email, p.customer_kyc_id) AS customer_avg_amount,
+  (sum(p.amount) OVER (PARTITION BY p.customer_email, p.customer_kyc_id))::DOUBLE / count(p.amount) OVER (PARTITION BY p.customer_email, p.customer_kyc_id) AS customer_avg_amount,
   stddev_samp(p.amount::DOUBLE) OVER (PARTITION BY p.customer_email, p.customer_kyc_id) AS customer_stddev_amount,
   (p.amount > 5000 OR p.status = 'failed') AS risk_flag
 FROM payments p {_CP_JOIN}
@@ -138,7 +138,7 @@ SELECT p.counterparty_id, any_value(c.counterparty_name) AS counterparty_name,
   count(*) FILTER (WHERE p.status = 'executed') AS successful_count,
   count(*) FILTER (WHERE p.status = 'failed') AS failed_count,
   {pct_of("count(*) FILTER (WHERE p.status = 'failed')", "count(*)")}::DECIMAL(5,2) AS failure_rate,
-  sum(p.amount)::DECIMAL(25,2) AS total_volume, avg(p.amount::DOUBLE) AS avg_amount,
+  sum(p.amount)::DECIMAL(25,2) AS total_volume, sum(p.amount)::DOUBLE / count(p.amount) AS avg_amount,
   min(p.amount) AS min_amount, max(p.amount) AS max_amount,
   count(DISTINCT p.customer_email) AS unique_customers
 FROM payments p {_CP_JOIN}
@@ -150,7 +150,7 @@ CUSTOMER_PROFILES_SQL = f"""
 SELECT customer_email, customer_kyc_id, count(*) AS total_transactions,
   count(DISTINCT counterparty_id) AS unique_counterparties,
   count(DISTINCT transaction_date::DATE) AS active_days,
-  sum(amount)::DECIMAL(25,2) AS total_spend, avg(amount::DOUBLE) AS avg_transaction,
+  sum(amount)::DECIMAL(25,2) AS total_spend, sum(amount)::DOUBLE / count(amount) AS avg_transaction,
   stddev_samp(amount::DOUBLE) AS amount_volatility, max(amount) AS max_transaction,
   min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date,
   count(*) FILTER (WHERE status = 'failed') AS failed_transactions,
@@ -174,7 +174,7 @@ FROM top p {_CP_JOIN}
 SETTLEMENT_BREAKDOWN_SQL = f"""
 SELECT p.counterparty_id, any_value(c.counterparty_name) AS counterparty_name, p.status,
   count(*) AS transaction_count, sum(p.amount)::DECIMAL(25,2) AS total_amount,
-  avg(p.amount::DOUBLE) AS avg_amount, min(p.transaction_date) AS oldest_transaction,
+  sum(p.amount)::DOUBLE / count(p.amount) AS avg_amount, min(p.transaction_date) AS oldest_transaction,
   max(p.transaction_date) AS newest_transaction
 FROM payments p {_CP_JOIN}
 GROUP BY p.counterparty_id, p.status ORDER BY p.counterparty_id, p.status

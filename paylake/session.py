@@ -28,7 +28,7 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", app: str = "paylake", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session for local runs and tests. Cluster jobs use the session they are given."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in {**SESSION_DEFAULTS, "spark.ui.enabled": "false",
+    for key, value in {**SESSION_DEFAULTS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
                        "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
