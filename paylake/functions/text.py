@@ -6,18 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() removes: the Unicode White_Space set
-# plus the ASCII information separators U+001C..U+001F. Written so that both
-# Java regexes and RE2 read it the same way.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0b\x0c\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# plus the ASCII information separators U+001C..U+001F.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(col, OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode whitespace (a native trim with an explicit set)."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def norm(col: Column | str) -> Column:
@@ -27,5 +26,6 @@ def norm(col: Column | str) -> Column:
 
 
 def sql_norm(expr: str) -> str:
-    """The same normalisation as a DuckDB/ANSI SQL expression (for reference SQL)."""
-    return f"regexp_replace(lower({expr}), '{OUTER_WHITESPACE}', '', 'g')"
+    """The same normalisation as a DuckDB SQL expression (for reference SQL)."""
+    chars = " || ".join(f"chr({ord(c)})" for c in WHITESPACE_CHARS)
+    return f"trim(lower({expr}), {chars})"

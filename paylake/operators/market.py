@@ -86,3 +86,16 @@ def feed_health(ticks: DataFrame, start: dt.datetime, end: dt.datetime, interval
         "currency_pair", F.lit(windows).cast("long").alias("windows"), missing.cast("long").alias("missing"),
         pct.alias("coverage_pct"), (pct >= F.lit(min_pct)).alias("healthy"),
     )
+
+
+def feed_deviation(ticks: DataFrame, benchmark_source: str = "composite", max_rel: float = 0.001) -> DataFrame:
+    """Per pair and source: ticks that have a benchmark tick at the same pair and time, and the
+    share of them deviating from it by more than ``max_rel`` (relative)."""
+    bench = ticks.filter(F.col("source") == benchmark_source).groupBy("currency_pair", "tick_ts").agg(
+        F.avg("rate").alias("_bench"))
+    other = ticks.filter(F.col("source") != benchmark_source)
+    j = other.join(bench, ["currency_pair", "tick_ts"])
+    off = F.abs(F.col("rate") - F.col("_bench")) > F.abs(F.col("_bench")) * max_rel
+    return j.groupBy("currency_pair", "source").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(off).alias("deviating"),
+    ).withColumn("deviating_pct", F.col("deviating") * 100.0 / F.col("compared"))

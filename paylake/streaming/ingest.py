@@ -104,7 +104,9 @@ def manifest_rows(valid: DataFrame, topic: str, batch_id: int, schema_version: s
 
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    w = df.write.mode("overwrite")
+    """Overwrite one micro-batch's folder. Rows are rebalanced on the layout columns so each
+    partition value is written by few tasks, and adaptive execution splits a hot one."""
+    w = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
     if partitions:
         w = w.partitionBy(*partitions)
     w.parquet(path)

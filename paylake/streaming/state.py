@@ -96,3 +96,12 @@ def hourly_velocity_stream(payments: DataFrame, more_than: int = 3, lateness: st
         .select("customer_email", "customer_kyc_id", F.col("_w.start").alias("transaction_hour"),
                 "transactions_per_hour", "total_amount_per_hour", "max_amount", "unique_counterparties")
     )
+
+
+def dedup_events(df: DataFrame, keys: Sequence[str], ts: str, delay: str = "1 hour") -> DataFrame:
+    """One row per key. On a stream, state is bounded by a watermark on ``ts``: a copy arriving
+    more than ``delay`` after the watermark passed is no longer recognised. On a batch
+    DataFrame, the earliest row per key by ``ts`` is kept."""
+    if df.isStreaming:
+        return df.withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
+    return latest_per_key(df, keys, [ts], keep_last=False)

@@ -124,3 +124,40 @@ def test_churn_summary_of_empty_list_has_total_row(spark):
     empty = spark.createDataFrame([], "recommended_action string, risk_score double")
     rows = ch.churn_summary(empty).collect()
     assert [tuple(r) for r in rows] == [(None, 0, None, None, None)]
+
+
+def test_turtle_and_rdfxml_exports_parse(spark, tmp_path):
+    import glob
+    import xml.dom.minidom
+
+    t = spark.createDataFrame(
+        [("g", "http://x/s1", "http://v#name", 'A & "B" <c>', "literal", None),
+         ("g", "http://x/s1", "http://v#owner", "http://x/o", "iri", None),
+         ("g", "http://x/s2", "http://v#amount", "1.50", "literal", g.XSD_DECIMAL)],
+        ", ".join(f"{c} string" for c in g.TRIPLE_COLUMNS))
+    g.export_triples(t.repartition(2), str(tmp_path / "xml"), "rdfxml")
+    files = [f for f in glob.glob(str(tmp_path / "xml" / "part-*")) if open(f).read().strip()]
+    descriptions = 0
+    for f in files:
+        doc = xml.dom.minidom.parse(f)
+        descriptions += len(doc.getElementsByTagName("rdf:Description"))
+    assert descriptions == 2
+    blocks = sorted(r[0] for r in g.turtle_blocks(t).collect())
+    assert blocks[0].startswith("<http://x/s1> ") and blocks[0].endswith(" .") and " ;\n    " in blocks[0]
+
+
+def test_norm_equals_python_lower_strip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from paylake.functions.text import WHITESPACE_CHARS, norm
+
+    pieces = st.text(alphabet=st.sampled_from(list(WHITESPACE_CHARS) + list("aÄbİ.@_ß")), max_size=12)
+
+    @settings(max_examples=30, deadline=None)
+    @given(st.lists(pieces, min_size=1, max_size=20))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        assert [r[0] for r in df.select(norm("v")).collect()] == [v.lower().strip() for v in values]
+
+    check()

@@ -9,8 +9,10 @@ from paylake.plans import lake as lk
 from paylake.plans import transactions as tx
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain("formatted")
+    return capsys.readouterr().out
 
 
 JOBS = [tx.run_fraud_features, tx.run_counterparty_risk, lk.run_fraud_audit, gr.run_churn_risk,
@@ -18,13 +20,25 @@ JOBS = [tx.run_fraud_features, tx.run_counterparty_risk, lk.run_fraud_audit, gr.
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_udf_or_cartesian(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
+def test_no_python_udf_or_cartesian(spark, small_dir, job, capsys):
+    plan = _plan(job(spark, small_dir), capsys)
+    assert "Scan parquet" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    plan = _plan(lk.run_fraud_audit(spark, small_dir))
+def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
+    plan = _plan(lk.run_fraud_audit(spark, small_dir), capsys)
     assert "PushedFilters: [IsNotNull(booking_timestamp), GreaterThanOrEqual(booking_timestamp" in plan
     assert "ReadSchema: struct<transaction_id:string,amount:double,booking_timestamp:timestamp>" in plan
+
+
+def test_day_partitioned_range_read_prunes_partitions(spark, small_dir, tmp_path, capsys):
+    from paylake.operators import history as hi
+    from paylake.plans import defaults as d
+
+    path = str(tmp_path / "ledger")
+    hi.write_by_booking_day(spark.read.parquet(f"{small_dir}/ledger_txns.parquet"), path)
+    t = hi.read_by_booking_day(spark, path).filter(hi.day_partition_filter(d.PERIOD_START, d.PERIOD_END))
+    plan = _plan(t, capsys)
+    assert "PartitionFilters: [" in plan and "booking_year" in plan.split("PartitionFilters: [")[1].split("]")[0]

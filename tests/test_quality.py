@@ -95,3 +95,21 @@ def test_sustained_alert_fires_after_duration(spark):
 
 def test_sustained_alerts_job_runs(spark, small_dir):
     assert p.run_sustained_alerts(spark, small_dir).count() >= 0
+
+
+@pytest.mark.parametrize("accuracy", [20, 10_000])
+def test_exact_percentiles_equal_brute_force(spark, accuracy):
+    import random
+
+    rnd = random.Random(7)
+    # Made-up durations with heavy ties and a long tail, in two groups.
+    rows = [("query", "d1", float(rnd.choice([0.5, 1.0, 1.0, 2.0]) if i % 3 else rnd.expovariate(0.1)))
+            for i in range(3000)] + [("ingest", "d2", float(i % 17)) for i in range(101)]
+    df = spark.createDataFrame(rows, "kind string, domain string, duration_seconds double")
+    got = {(r["kind"], r["domain"]): (r["count"], r["p50"], r["p95"], r["p99"])
+           for r in slo.latency_quantiles(df, accuracy=accuracy).collect()}
+    for key in (("query", "d1"), ("ingest", "d2")):
+        xs = sorted(x for k, dmn, x in rows if (k, dmn) == key)
+        n = len(xs)
+        want = tuple(xs[-(-p * n // 100) - 1] for p in (50, 95, 99))
+        assert got[key] == (n, *want)
