@@ -88,13 +88,16 @@ def feed_health(ticks: DataFrame, start: dt.datetime, end: dt.datetime, interval
     )
 
 
-def feed_deviation(ticks: DataFrame, benchmark_source: str = "composite", max_rel: float = 0.001) -> DataFrame:
-    """Per pair and source: ticks that have a benchmark tick at the same pair and time, and the
-    share of them deviating from it by more than ``max_rel`` (relative)."""
-    bench = ticks.filter(F.col("source") == benchmark_source).groupBy("currency_pair", "tick_ts").agg(
+def feed_deviation(ticks: DataFrame, benchmark_source: str = "composite", max_rel: float = 0.001,
+                   interval_seconds: int = 60) -> DataFrame:
+    """Per pair and source: ticks in a window where the benchmark feed also ticked, and the share
+    of them deviating from the benchmark's mean rate in that window by more than ``max_rel``."""
+    us = interval_seconds * 1_000_000
+    win = F.floor(F.unix_micros("tick_ts") / F.lit(us)).alias("_w")
+    bench = ticks.filter(F.col("source") == benchmark_source).groupBy("currency_pair", win).agg(
         F.avg("rate").alias("_bench"))
-    other = ticks.filter(F.col("source") != benchmark_source)
-    j = other.join(bench, ["currency_pair", "tick_ts"])
+    other = ticks.filter(F.col("source") != benchmark_source).select("currency_pair", "source", "rate", win)
+    j = other.join(bench, ["currency_pair", "_w"])
     off = F.abs(F.col("rate") - F.col("_bench")) > F.abs(F.col("_bench")) * max_rel
     return j.groupBy("currency_pair", "source").agg(
         F.count(F.lit(1)).alias("compared"), F.count_if(off).alias("deviating"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators.accounts import VERSION_ORDER
 from paylake.plans import lake as lake_plans
-from paylake.session import run_dir
+from paylake.session import ensure_utc, run_dir
 from paylake.sources import feeds
 from paylake.sources.schemas import ACCOUNT_CHANGE_COLUMNS, ACCOUNT_COLUMNS, FX_COLUMNS, LEDGER_COLUMNS, schema_of
 from paylake.sources.tables import table_path
@@ -27,12 +27,14 @@ def stream_source(tables_dir: str, name: str) -> str:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return spark.readStream.schema(schema_of(name)).parquet(stream_source(tables_dir, name))
 
 
 def ingest(spark: SparkSession, tables_dir: str, topic: str, out_root: str | None = None,
            checkpoint: str | None = None) -> str:
     """Run one feed's ingest to the end of the available messages; return the output root."""
+    ensure_utc(spark)
     out = out_root or run_dir(spark, "ingest")
     ck = checkpoint or f"{out}/checkpoints/{topic}"
     envelopes = ing.read_feed_stream(spark, stream_source(tables_dir, "feed_messages"))

@@ -23,6 +23,8 @@ class Lake:
     """Lazy accessor for the tables under one folder: ``Lake(spark, d).payments``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        # Calendar days and clock hours are UTC in every job.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.tables_dir = tables_dir
 
