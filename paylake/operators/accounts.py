@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paylake.functions.timeutil import seconds_between, ts_lit
 from paylake.operators.common import latest_per_key
+from paylake.session import write_mode
 from paylake.sources.schemas import ACCOUNT_CHANGE_COLUMNS, ACCOUNT_COLUMNS
 
 VERSION_ORDER = ["last_updated", "_committed_at", "_batch_id"]
@@ -100,7 +101,7 @@ def write_compacted(compacted: DataFrame, path: str, input_rows: int, rows_per_f
     (
         compacted.repartitionByRange(files, "account_id")
         .sortWithinPartitions("account_id", "_committed_at")
-        .write.mode("overwrite").parquet(path)
+        .write.mode(write_mode(path)).parquet(path)
     )
 
 

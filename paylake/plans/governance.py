@@ -10,6 +10,7 @@ from paylake.operators import governance as gov
 from paylake.plans import defaults as d
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
+from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import Lake
 
 NOW = d.NOW
@@ -23,34 +24,42 @@ LAKE_TABLES = {
 
 
 def run_hash_mask(spark: SparkSession, tables_dir: str, visible: int = 4) -> DataFrame:
+    """Customer emails and KYC ids as prefix plus short SHA-256."""
     return gov.mask_customers(Lake(spark, tables_dir).bank_customers, "hash", visible)
 
 
 def run_partial_mask(spark: SparkSession, tables_dir: str, visible: int = 2) -> DataFrame:
+    """Customer names and KYC ids with inner characters starred."""
     return gov.mask_customers(Lake(spark, tables_dir).bank_customers, "partial", visible)
 
 
 def run_apply_masking(spark: SparkSession, tables_dir: str, table: str = "transactions.raw_transactions") -> DataFrame:
+    """Lake transactions masked by the column classification of their table."""
     return gov.apply_masking(Lake(spark, tables_dir).ledger_txns, table)
 
 
 def run_masked_view(spark: SparkSession, tables_dir: str, role: str = "external-analyst") -> DataFrame:
+    """The transaction feed as a role sees it, registered as a temporary view."""
     return gov.masked_view(Lake(spark, tables_dir).ledger_txns, role)
 
 
 def run_pseudonymize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud evaluations prepared for sharing: hashed accounts, score bands, critical flag."""
     return gov.pseudonymize(Lake(spark, tables_dir).fraud_scores)
 
 
 def run_decide_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access-policy decisions for every access request."""
     return gov.decide_access(Lake(spark, tables_dir).access_requests)
 
 
 def run_approval_sla(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Access requests per approval tier and status: timing, SLA share, overdue count."""
     return gov.approval_sla(Lake(spark, tables_dir).access_requests, now)
 
 
 def run_compliance_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention and unmasked-PII violations of the lake's column inventory."""
     lake = Lake(spark, tables_dir)
     tables = {name: getattr(lake, t) for name, t in LAKE_TABLES.items()}
     return gov.compliance_violations(gov.column_inventory(spark, tables))
@@ -62,7 +71,7 @@ def run_apply_retention(spark: SparkSession, tables_dir: str, now=NOW,
     lake = Lake(spark, tables_dir)
     out = run_dir(spark, "retention")
     kept, expired = gov.split_retention(lake.ledger_txns, "booking_timestamp", table, now)
-    kept.write.mode("overwrite").parquet(f"{out}/kept")
+    save_parquet(kept, f"{out}/kept")
     expired.agg(F.count(F.lit(1)).alias("expired_rows")).select(
         F.lit(table).alias("table_name"), F.lit(now).alias("run_at"), "expired_rows"
     ).write.mode("append").parquet(f"{out}/retention_log")
@@ -70,6 +79,7 @@ def run_apply_retention(spark: SparkSession, tables_dir: str, now=NOW,
 
 
 def run_retention_with_exceptions(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Expiry date per account and counterparty under the exception rules."""
     lake = Lake(spark, tables_dir)
     return gov.retention_with_exceptions(lake.account_updates, lake.counterparties, lake.ledger_txns,
                                          lake.payments, now)
@@ -90,16 +100,18 @@ def erase(spark: SparkSession, tables_dir: str, requests: DataFrame, out_dir: st
     ])
     for col, name in (("payments_deleted", "payments"), ("risk_profiles_deleted", "risk_profiles"),
                       ("account_changes_deleted", "account_updates")):
-        kept[col].write.mode("overwrite").parquet(f"{out}/{name}")
+        save_parquet(kept[col], f"{out}/{name}")
     log.withColumn("requested_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/erasure_log")
     return spark.read.parquet(f"{out}/erasure_log").drop("requested_at")
 
 
 def run_audit_report(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END) -> DataFrame:
+    """Who queried which table in a period, with denials, volumes and PII use."""
     return gov.audit_report(Lake(spark, tables_dir).ops_log, start, end)
 
 
 def run_aml_alerts(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """High-score fraud evaluations not reviewed (re-evaluated) within two hours."""
     return gov.aml_alerts(Lake(spark, tables_dir).fraud_scores, now)
 
 

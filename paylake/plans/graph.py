@@ -13,6 +13,7 @@ from paylake.operators import graph as g
 from paylake.operators import identity as ident
 from paylake.plans import defaults as d
 from paylake.session import run_dir
+from paylake.sources.sinks import save_parquet, save_text
 from paylake.sources.tables import Lake
 
 BASE, VOCAB, NOW, SINCE = d.IRI_BASE, d.VOCAB, d.NOW, d.CHURN_SINCE
@@ -24,16 +25,19 @@ def _graph(lake: Lake, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
 
 
 def run_customer_iris(spark: SparkSession, tables_dir: str, base=BASE, hex_len: int = 8) -> DataFrame:
+    """Deterministic customer IRI for every stored (email, KYC id) pair."""
     lake = Lake(spark, tables_dir)
     return ident.customer_iris(lake.bank_customers, lake.payments, lake.risk_profiles, base, hex_len)
 
 
 def run_entity_iris(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
+    """IRIs of accounts, transactions, counterparties and risk profiles."""
     lake = Lake(spark, tables_dir)
     return ident.entity_iris(lake.account_updates, lake.payments, lake.counterparties, lake.risk_profiles, base)
 
 
 def run_customer_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
+    """Customer master as graph triples."""
     return g.customer_triples(Lake(spark, tables_dir).bank_customers, base, vocab, now)
 
 
@@ -45,19 +49,23 @@ def run_account_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=V
 
 
 def run_orphan_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current accounts whose owner matches no known customer."""
     lake = Lake(spark, tables_dir)
     return ident.orphan_accounts(lake.account_updates, lake.bank_customers)
 
 
 def run_transaction_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
+    """Payments as graph triples linked to debtor and creditor."""
     return g.transaction_triples(Lake(spark, tables_dir).payments, base, vocab, now)
 
 
 def run_counterparty_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
+    """Counterparties as graph triples."""
     return g.counterparty_triples(Lake(spark, tables_dir).counterparties, base, vocab, now)
 
 
 def run_risk_profile_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
+    """Risk profiles as graph triples linked to the customer IRI."""
     return g.risk_profile_triples(Lake(spark, tables_dir).risk_profiles, base, vocab, now)
 
 
@@ -67,8 +75,7 @@ def run_build_graph(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB
     lake = Lake(spark, tables_dir)
     out = out_dir or run_dir(spark, "graph")
     g.write_triples(_graph(lake, base, vocab, now), f"{out}/triples")
-    ident.orphan_accounts(lake.account_updates, lake.bank_customers).write.mode("overwrite").parquet(
-        f"{out}/orphan_accounts")
+    save_parquet(ident.orphan_accounts(lake.account_updates, lake.bank_customers), f"{out}/orphan_accounts")
     return g.read_triples(spark, f"{out}/triples")
 
 
@@ -77,7 +84,7 @@ def run_export_graph_ntriples(spark: SparkSession, tables_dir: str, base=BASE, v
     """Write N-Triples text files (overwriting the folder) and return their lines."""
     lake = Lake(spark, tables_dir)
     out = out_dir or run_dir(spark, "ntriples")
-    g.ntriples_lines(_graph(lake, base, vocab, now)).write.mode("overwrite").text(out)
+    save_text(g.ntriples_lines(_graph(lake, base, vocab, now)), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
@@ -123,47 +130,56 @@ def run_graph_match(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB
 
 
 def run_graph_profile(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW) -> DataFrame:
+    """Entities per class and source, distinct values per predicate of the graph."""
     return g.graph_profile(_graph(Lake(spark, tables_dir), base, vocab, now), vocab)
 
 
 def run_churn_risk(spark: SparkSession, tables_dir: str, base=BASE, since=SINCE, min_score: float = 0.8,
                    n: int = 50) -> DataFrame:
+    """Top customers with recent failed payments and a high risk score, with an action."""
     lake = Lake(spark, tables_dir)
     return ch.churn_risk(lake.bank_customers, lake.payments, lake.risk_profiles, base, since, min_score, n)
 
 
 def run_churn_candidates(spark: SparkSession, tables_dir: str, base=BASE, since=SINCE,
                          min_score: float = 0.8) -> DataFrame:
+    """All customers with failed payments since a date and a high score."""
     lake = Lake(spark, tables_dir)
     return ch.churn_candidates(lake.bank_customers, lake.payments, lake.risk_profiles, base, since, min_score)
 
 
 def run_churn_summary(spark: SparkSession, tables_dir: str, base=BASE, since=SINCE, min_score: float = 0.8,
                       n: int = 50) -> DataFrame:
+    """Churn list totals and score statistics per recommended action."""
     return ch.churn_summary(run_churn_risk(spark, tables_dir, base, since, min_score, n))
 
 
 def run_churn_triage(spark: SparkSession, tables_dir: str, base=BASE, since=SINCE) -> DataFrame:
+    """CRITICAL/HIGH/MEDIUM triage from failures, escalations and risk score."""
     lake = Lake(spark, tables_dir)
     return ch.churn_triage(lake.bank_customers, lake.payments, lake.risk_profiles, lake.support_tickets, base, since)
 
 
 def run_repeat_failures(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
+    """Customer-counterparty pairs with more than one failed payment."""
     lake = Lake(spark, tables_dir)
     return ch.repeat_failures(lake.bank_customers, lake.payments, lake.counterparties, base)
 
 
 def run_customer_360(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
+    """Per customer: highest risk score, account count and transaction count."""
     lake = Lake(spark, tables_dir)
     return ch.customer_360(lake.bank_customers, lake.account_updates, lake.payments, lake.risk_profiles, base)
 
 
 def run_risk_watchlist(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
+    """High-risk or non-compliant profiles with the customer's email."""
     lake = Lake(spark, tables_dir)
     return ch.risk_watchlist(lake.risk_profiles, lake.bank_customers, base)
 
 
 def run_link_audit(spark: SparkSession, tables_dir: str, base=BASE, hex_len: int = 8) -> DataFrame:
+    """Customer IRIs unknown to the master or shared by different keys."""
     lake = Lake(spark, tables_dir)
     return ident.link_audit(lake.bank_customers, lake.account_updates, lake.payments, lake.risk_profiles, base,
                             hex_len)
@@ -178,13 +194,12 @@ def run_churn_refresh(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOC
     triples = _graph(lake, base, vocab, now)
     g.write_triples(triples, f"{out}/store")
     stored = g.read_triples(spark, f"{out}/store")
-    ident.orphan_accounts(lake.account_updates, lake.bank_customers).write.mode("overwrite").parquet(
-        f"{out}/orphan_accounts")
-    g.ntriples_lines(stored).write.mode("overwrite").text(f"{out}/ntriples")
+    save_parquet(ident.orphan_accounts(lake.account_updates, lake.bank_customers), f"{out}/orphan_accounts")
+    save_text(g.ntriples_lines(stored), f"{out}/ntriples")
     churn = ch.churn_from_graph(stored, vocab, since, min_score, n)
-    churn.write.mode("overwrite").parquet(f"{out}/churn_list")
+    save_parquet(churn, f"{out}/churn_list")
     listed = spark.read.parquet(f"{out}/churn_list")
-    ch.churn_summary(listed).write.mode("overwrite").parquet(f"{out}/churn_summary")
+    save_parquet(ch.churn_summary(listed), f"{out}/churn_summary")
     return listed.select(*ch.CHURN_COLUMNS)
 
 

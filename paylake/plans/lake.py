@@ -14,6 +14,7 @@ from paylake.plans import defaults as d
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
 from paylake.sources import feeds
+from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import Lake
 
 NOW = d.NOW
@@ -22,36 +23,43 @@ WEEK_AGO = NOW - dt.timedelta(days=7)
 
 def run_large_transactions(spark: SparkSession, tables_dir: str, since=d.PERIOD_START, over: float = 1000,
                            n: int = 100) -> DataFrame:
+    """Largest lake transactions above an amount booked after a date."""
     return lk.large_transactions(Lake(spark, tables_dir).ledger_txns, since, over, n)
 
 
 def run_scored_transactions(spark: SparkSession, tables_dir: str, now=NOW, n: int = 10_000) -> DataFrame:
+    """Last week's transactions with fraud scores, banded, highest first."""
     lake = Lake(spark, tables_dir)
     return lk.scored_transactions(lake.ledger_txns, lake.fraud_scores, now, n)
 
 
 def run_fraud_audit(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END,
                     min_score: float = 0.90) -> DataFrame:
+    """Transactions booked in a period with a fraud score above the threshold."""
     lake = Lake(spark, tables_dir)
     return lk.fraud_audit(lake.ledger_txns, lake.fraud_scores, start, end, min_score)
 
 
 def run_block_decisions(spark: SparkSession, tables_dir: str, since=WEEK_AGO, now=NOW) -> DataFrame:
+    """BLOCK/ALLOW decisions for last week's scored transactions."""
     lake = Lake(spark, tables_dir)
     return lk.block_decisions(lake.ledger_txns, lake.fraud_scores, since, now)
 
 
 def run_duplicate_keys(spark: SparkSession, tables_dir: str, keys: list[str] | None = None) -> DataFrame:
+    """Transaction ids occurring more than once, with distinct versions."""
     return lk.duplicate_keys(Lake(spark, tables_dir).ledger_txns, keys)
 
 
 def run_high_risk_merchants(spark: SparkSession, tables_dir: str, now=NOW, limit_over: float = 50_000,
                             min_avg: float = 0.5) -> DataFrame:
+    """Active high-limit merchants with a high mean fraud score over 24 hours."""
     lake = Lake(spark, tables_dir)
     return mc.high_risk_merchants(lake.counterparties, lake.ledger_txns, lake.fraud_scores, now, limit_over, min_avg)
 
 
 def run_net_settlement(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Per merchant: cleared transactions in the settlement period, gross, fees, net."""
     lake = Lake(spark, tables_dir)
     return mc.net_settlement(lake.counterparties, lake.ledger_txns, now)
 
@@ -60,16 +68,17 @@ def run_settlement_close(spark: SparkSession, tables_dir: str, now=NOW) -> DataF
     """Merge the current-state ledger first, then write the run date's settlement report."""
     lake = Lake(spark, tables_dir)
     out = run_dir(spark, "settlement_close")
-    lk.current_ledger(lake.ledger_txns).write.mode("overwrite").parquet(f"{out}/current_ledger")
+    save_parquet(lk.current_ledger(lake.ledger_txns), f"{out}/current_ledger")
     current = spark.read.parquet(f"{out}/current_ledger")
     report = mc.net_settlement(lake.counterparties, current, now).select(
         "counterparty_id", "counterparty_name", "transaction_count", "gross_amount", "fees", "net_settlement")
     path = f"{out}/settlement_report/run_date={now.date().isoformat()}"
-    report.write.mode("overwrite").parquet(path)
+    save_parquet(report, path)
     return spark.read.parquet(path)
 
 
 def run_daily_risk_summary(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Today's evaluations with CRITICAL/HIGH counts and share."""
     return rk.daily_risk_summary(Lake(spark, tables_dir).fraud_scores, now)
 
 
@@ -79,14 +88,17 @@ def kyc_verdicts_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_kyc_expiring(spark: SparkSession, tables_dir: str, now=NOW, days: int = 30) -> DataFrame:
+    """Approved KYC verdicts expiring within the horizon, with days left."""
     return rk.kyc_expiring(kyc_verdicts_from_feed(spark, tables_dir), now, days)
 
 
 def run_score_distribution(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Last day's evaluation counts per score and level."""
     return rk.score_distribution(Lake(spark, tables_dir).fraud_scores, now)
 
 
 def run_band_risk(spark: SparkSession, tables_dir: str, scale: str = "transaction") -> DataFrame:
+    """Derived risk band of each evaluation compared with its stored level."""
     return rk.band_risk(Lake(spark, tables_dir).fraud_scores, scale)
 
 

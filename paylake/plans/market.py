@@ -13,23 +13,28 @@ NOW = d.NOW
 
 
 def run_fx_volatility(spark: SparkSession, tables_dir: str, now=NOW, days: int = 30) -> DataFrame:
+    """Per pair: 30-day volatility, range and mean before today."""
     return mk.fx_volatility(Lake(spark, tables_dir).fx_ticks, now, days)
 
 
 def run_fx_moves(spark: SparkSession, tables_dir: str, now=NOW, threshold: float = 0.02) -> DataFrame:
+    """Hourly OHLC per pair since yesterday where the close moved beyond the threshold."""
     return mk.fx_moves(Lake(spark, tables_dir).fx_ticks, now, threshold)
 
 
 def run_fresh_fx_ticks(spark: SparkSession, tables_dir: str, now=NOW, max_age: int = 300) -> DataFrame:
+    """Ticks younger than the staleness limit."""
     return mk.fresh_ticks(Lake(spark, tables_dir).fx_ticks, now, max_age)
 
 
 def run_settled_fx_ticks(spark: SparkSession, tables_dir: str, now=NOW, grace: int = 600) -> DataFrame:
+    """One settled tick per pair and time once the grace period has passed."""
     return mk.settled_ticks(Lake(spark, tables_dir).fx_ticks, now, grace)
 
 
 def run_feed_health(spark: SparkSession, tables_dir: str, start=d.FEED_WINDOW_START, end=d.FEED_WINDOW_END,
                     interval_seconds: int = 60, min_pct: float = 95.0) -> DataFrame:
+    """Per pair: minute windows without ticks and coverage against the target."""
     return mk.feed_health(Lake(spark, tables_dir).fx_ticks, start, end, interval_seconds, min_pct)
 
 

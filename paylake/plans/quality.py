@@ -13,6 +13,7 @@ from paylake.operators import slo
 from paylake.plans import defaults as d
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
+from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import Lake
 
 NOW = d.NOW
@@ -31,31 +32,36 @@ def _rule_sets(lake: Lake, now) -> list[tuple[str, DataFrame, dict]]:
 def _checked(spark: SparkSession, table: str, df: DataFrame, rules: dict, out: str | None) -> DataFrame:
     """Rule counts; when ``out`` is given the failing rows are written there with their rule names."""
     if out:
-        q.failing_rows(df, rules).write.mode("overwrite").parquet(f"{out}/failing_rows/table={table}")
+        save_parquet(q.failing_rows(df, rules), f"{out}/failing_rows/table={table}")
     return q.rule_counts(df, rules)
 
 
 def run_ledger_rule_checks(spark: SparkSession, tables_dir: str, write_failures: bool = True) -> DataFrame:
+    """Transaction quality rules: pass/fail counts; failing rows written."""
     out = run_dir(spark, "ledger_rules") if write_failures else None
     return _checked(spark, "transactions", Lake(spark, tables_dir).ledger_txns, q.ledger_rules(), out)
 
 
 def run_account_rule_checks(spark: SparkSession, tables_dir: str, write_failures: bool = True) -> DataFrame:
+    """Account quality rules: pass/fail counts; failing rows written."""
     out = run_dir(spark, "account_rules") if write_failures else None
     return _checked(spark, "accounts", Lake(spark, tables_dir).account_updates, q.account_rules(), out)
 
 
 def run_score_rule_checks(spark: SparkSession, tables_dir: str, write_failures: bool = True) -> DataFrame:
+    """Fraud-score quality rules: pass/fail counts; failing rows written."""
     out = run_dir(spark, "score_rules") if write_failures else None
     return _checked(spark, "fraud_scores", Lake(spark, tables_dir).fraud_scores, q.score_rules(), out)
 
 
 def run_counterparty_rule_checks(spark: SparkSession, tables_dir: str, write_failures: bool = True) -> DataFrame:
+    """Counterparty quality rules: pass/fail counts; failing rows written."""
     out = run_dir(spark, "counterparty_rules") if write_failures else None
     return _checked(spark, "counterparties", Lake(spark, tables_dir).counterparties, q.counterparty_rules(), out)
 
 
 def run_fx_rule_checks(spark: SparkSession, tables_dir: str, now=NOW, write_failures: bool = True) -> DataFrame:
+    """Market-data quality rules: pass/fail counts; failing rows written."""
     out = run_dir(spark, "fx_rules") if write_failures else None
     return _checked(spark, "fx_rates", Lake(spark, tables_dir).fx_ticks, q.fx_rules(now), out)
 
@@ -70,7 +76,7 @@ def run_quality_run(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
         for t, df, rules in _rule_sets(lake, now)
     ]
     counts = reduce(DataFrame.unionByName, parts)
-    counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
+    save_parquet(counts, f"{out}/rule_counts")
     result = spark.read.parquet(f"{out}/rule_counts")
     result.select(
         F.current_timestamp().alias("event_ts"), F.lit("check").alias("kind"), "table_name",
@@ -82,47 +88,58 @@ def run_quality_run(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
 
 
 def run_check_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required-field, enum and uniqueness violations of lake transactions."""
     return q.check_schema(Lake(spark, tables_dir).ledger_txns, q.LEDGER_REQUIRED, q.LEDGER_ENUMS)
 
 
 def run_invalid_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes that break the transaction lifecycle."""
     return q.invalid_transitions(Lake(spark, tables_dir).ledger_txns, q.TRANSITIONS_ALLOWED)
 
 
 def run_failure_breakdown(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Last hour's check failures per rule and their share."""
     return q.failure_breakdown(Lake(spark, tables_dir).ops_log, now)
 
 
 def run_freshness(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Minutes since each table's last write against its SLA."""
     return slo.freshness(Lake(spark, tables_dir).ops_log, now)
 
 
 def run_availability(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END) -> DataFrame:
+    """Share of successful ingest jobs per domain against its target."""
     return slo.availability(Lake(spark, tables_dir).ops_log, start, end)
 
 
 def run_completeness(spark: SparkSession, tables_dir: str, tolerance: int = 10) -> DataFrame:
+    """Rows written against source counts per table and 10-minute window."""
     return slo.completeness(Lake(spark, tables_dir).ops_log, tolerance)
 
 
 def run_metric_rates(spark: SparkSession, tables_dir: str, width_seconds: int = 300) -> DataFrame:
+    """Totals and per-second rates per 5-minute window and label set."""
     return slo.metric_rates(Lake(spark, tables_dir).ops_log, width_seconds)
 
 
 def run_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency histograms and exact percentiles per kind and domain."""
     return slo.latency_quantiles(Lake(spark, tables_dir).ops_log)
 
 
 def run_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency percentiles per kind and domain."""
     return slo.latency_quantiles_approx(Lake(spark, tables_dir).ops_log)
 
 
 def run_consumer_lag(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Seconds since the newest consumed message per ingest table."""
     return slo.consumer_lag(Lake(spark, tables_dir).ops_log, now)
 
 
 def run_reconcile_counts(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END,
                          tolerance: float = 0.001) -> DataFrame:
+    """Stream-reported against lake-received transaction counts."""
     lake = Lake(spark, tables_dir)
     return slo.reconcile_counts(lake.ops_log, lake.ledger_txns, start, end, tolerance)
 

@@ -57,34 +57,42 @@ def _cols(topic: str) -> list[str]:
 
 
 def run_ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream transactions-raw into the lake transactions table."""
     return _ingest_result(spark, tables_dir, "transactions-raw", "raw_transactions", _TX)
 
 
 def run_ingest_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream accounts-raw into accounts and account_balances."""
     return _ingest_result(spark, tables_dir, "accounts-raw", "accounts", _ACC)
 
 
 def run_ingest_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream risk-scores-raw into fraud_scores and kyc_verdicts."""
     return _ingest_result(spark, tables_dir, "risk-scores-raw", "risk_messages", _cols("risk-scores-raw"))
 
 
 def run_ingest_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream counterparties-raw into merchants."""
     return _ingest_result(spark, tables_dir, "counterparties-raw", "merchants", _cols("counterparties-raw"))
 
 
 def run_ingest_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream market-rates-raw into fx_rates (hourly layout)."""
     return _ingest_result(spark, tables_dir, "market-rates-raw", "fx_rates", _cols("market-rates-raw"))
 
 
 def run_ingest_settlement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream settlement-status-raw into settlement_status."""
     return _ingest_result(spark, tables_dir, "settlement-status-raw", "settlement_status", _cols("settlement-status-raw"))
 
 
 def run_ingest_kyc_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream kyc-verdicts-raw into kyc_verdicts."""
     return _ingest_result(spark, tables_dir, "kyc-verdicts-raw", "kyc_verdicts", _cols("kyc-verdicts-raw"))
 
 
 def run_ingest_bond_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream bond-prices-raw into bond_prices."""
     return _ingest_result(spark, tables_dir, "bond-prices-raw", "bond_prices", _cols("bond-prices-raw"))
 
 
@@ -110,21 +118,25 @@ def _upsert(spark, tables_dir, table, keys, order, keep_last, columns, name) ->
 
 
 def run_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming dedup: first arrival per transaction id."""
     return _upsert(spark, tables_dir, "ledger_txns", ["transaction_id"], ["ingest_timestamp"], False,
                    LEDGER_COLUMNS, "dedup_ledger")
 
 
 def run_current_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming upsert: latest restatement per transaction id."""
     return _upsert(spark, tables_dir, "ledger_txns", ["transaction_id"], ["ingest_timestamp"], True,
                    LEDGER_COLUMNS, "current_ledger")
 
 
 def run_dedup_fx_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming dedup: first received tick per pair and time."""
     return _upsert(spark, tables_dir, "fx_ticks", ["currency_pair", "tick_ts"], ["received_at", "rate", "source"],
                    False, FX_COLUMNS, "dedup_fx_ticks")
 
 
 def run_current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming upsert of account changes into current accounts."""
     state = _upsert(spark, tables_dir, "account_updates", ["account_id"], VERSION_ORDER, True,
                     ACCOUNT_CHANGE_COLUMNS, "current_accounts")
     return state.filter("_op <> 'D'").select(*ACCOUNT_COLUMNS)
@@ -139,11 +151,13 @@ def _append_stream(spark, stream: DataFrame, name: str) -> DataFrame:
 
 
 def run_stream_hourly_velocity(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    """Streaming customer-hour velocity, emitted once the hour is complete."""
     return _append_stream(spark, st.hourly_velocity_stream(table_stream(spark, tables_dir, "payments"), more_than),
                           "stream_hourly_velocity")
 
 
 def run_settled_fx_ticks_stream(spark: SparkSession, tables_dir: str, grace: int = 600) -> DataFrame:
+    """Streaming settled ticks, each emitted once after the grace period."""
     return _append_stream(spark, st.settled_ticks_stream(table_stream(spark, tables_dir, "fx_ticks"), grace),
                           "settled_fx_ticks")
 

@@ -12,50 +12,60 @@ from paylake.sources.tables import Lake
 
 
 def run_fraud_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment: running and remaining customer counts, gap to the previous payment, counterparty running count, amount statistics, risk flag."""
     lake = Lake(spark, tables_dir)
     return tx.fraud_features(lake.payments, lake.counterparties)
 
 
 def run_high_risk_transactions(spark: SparkSession, tables_dir: str, now=d.NOW, threshold: float = 5000,
                                include_all: bool = False) -> DataFrame:
+    """Payments over the amount threshold or failed, labelled by their first matching risk category."""
     lake = Lake(spark, tables_dir)
     return tx.high_risk_transactions(lake.payments, lake.counterparties, now, threshold, include_all)
 
 
 def run_hourly_velocity(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
+    """Customer-hours with more than `more_than` payments: count, total, maximum, distinct counterparties."""
     return tx.hourly_velocity(Lake(spark, tables_dir).payments, more_than)
 
 
 def run_counterparty_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counterparty: outcome counts, failure rate, amount statistics, distinct customer emails."""
     lake = Lake(spark, tables_dir)
     return tx.counterparty_risk(lake.payments, lake.counterparties)
 
 
 def run_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: activity, spend statistics, first/last payment and failure rate."""
     return tx.customer_profiles(Lake(spark, tables_dir).payments)
 
 
 def run_unsettled_transactions(spark: SparkSession, tables_dir: str, now=d.NOW, n: int = 100) -> DataFrame:
+    """The oldest non-executed payments with their age."""
     lake = Lake(spark, tables_dir)
     return tx.unsettled(lake.payments, lake.counterparties, now, n)
 
 
 def run_settlement_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counterparty and status: count, total, mean, oldest and newest payment."""
     lake = Lake(spark, tables_dir)
     return tx.settlement_breakdown(lake.payments, lake.counterparties)
 
 
 def run_pending_over_sla(spark: SparkSession, tables_dir: str, now=d.NOW, hours: float = 1) -> DataFrame:
+    """Pending payments older than the settlement SLA."""
     lake = Lake(spark, tables_dir)
     return tx.pending_over_sla(lake.payments, lake.counterparties, now, hours)
 
 
 def run_recent_failures(spark: SparkSession, tables_dir: str, now=d.NOW, n: int = 50) -> DataFrame:
+    """The newest failed payments with days since the failure."""
     lake = Lake(spark, tables_dir)
     return tx.recent_failures(lake.payments, lake.counterparties, now, n)
 
 
 def run_daily_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: payments and amounts per status."""
     return tx.daily_reconciliation(Lake(spark, tables_dir).payments)
 
 
@@ -68,7 +78,7 @@ def _customer(lake: Lake, email: str | None, kyc_id: str | None) -> tuple[str, s
 
 def run_customer_history(spark: SparkSession, tables_dir: str, email: str | None = None,
                          kyc_id: str | None = None, n: int = 100) -> DataFrame:
-    """Defaults to the busiest customer when no customer is named."""
+    """One customer's newest payments with counterparty details (the busiest customer by default)."""
     lake = Lake(spark, tables_dir)
     email, kyc_id = _customer(lake, email, kyc_id)
     return tx.customer_history(lake.payments, lake.counterparties, email, kyc_id, n)
@@ -76,6 +86,7 @@ def run_customer_history(spark: SparkSession, tables_dir: str, email: str | None
 
 def run_customer_summary(spark: SparkSession, tables_dir: str, email: str | None = None,
                          kyc_id: str | None = None) -> DataFrame:
+    """One customer's payment count, total, per-status counts and date range."""
     lake = Lake(spark, tables_dir)
     email, kyc_id = _customer(lake, email, kyc_id)
     return tx.customer_summary(lake.payments, email, kyc_id)
@@ -83,6 +94,7 @@ def run_customer_summary(spark: SparkSession, tables_dir: str, email: str | None
 
 def run_customer_daily(spark: SparkSession, tables_dir: str, email: str | None = None,
                        kyc_id: str | None = None) -> DataFrame:
+    """One customer's payments per calendar day, newest first."""
     lake = Lake(spark, tables_dir)
     email, kyc_id = _customer(lake, email, kyc_id)
     return tx.customer_daily(lake.payments, email, kyc_id)

@@ -57,6 +57,21 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+_OWNED_DIRS: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, below :func:`work_dir`."""
-    return f"{work_dir(spark)}/paylake/{job}/{uuid.uuid4().hex}"
+    path = f"{work_dir(spark)}/paylake/{job}/{uuid.uuid4().hex}"
+    _OWNED_DIRS.add(path)
+    return path
+
+
+def write_mode(path: str) -> str:
+    """'overwrite' inside a folder this process made with :func:`run_dir`, else 'errorifexists'.
+
+    Jobs never delete a folder they did not create in the same run: a caller who
+    names an existing folder gets an error instead of losing its contents.
+    """
+    p = path.rstrip("/")
+    return "overwrite" if any(p == d or p.startswith(d + "/") for d in _OWNED_DIRS) else "errorifexists"

@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from paylake.sources import feeds
 from paylake.sources.schemas import schema_of
@@ -103,9 +104,18 @@ def manifest_rows(valid: DataFrame, topic: str, batch_id: int, schema_version: s
              F.lit(schema_version).alias("schema_version"), "checksum", F.lit(batch_id).cast("long").alias("batch_id"))
 
 
+def _committed(spark: SparkSession, manifest_path: str) -> bool:
+    try:
+        spark.read.parquet(manifest_path).limit(1).count()
+        return True
+    except AnalysisException:
+        return False
+
+
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Overwrite one micro-batch's folder. Rows are rebalanced on the layout columns so each
-    partition value is written by few tasks, and adaptive execution splits a hot one."""
+    """Write one micro-batch's own folder (replacing what an interrupted attempt of the same
+    batch left). Rows are rebalanced on the layout columns so each partition value is written
+    by few tasks, and adaptive execution splits a hot one."""
     w = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
     if partitions:
         w = w.partitionBy(*partitions)
@@ -124,6 +134,9 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        manifest_path = f"{out_root}/manifests/topic={topic}/batch={batch_id}"
+        if _committed(spark, manifest_path):
+            return  # a replay of a batch whose writes all completed: nothing to redo
         batch.persist()
         try:
             decoded = feeds.decode(batch, topic).withColumn("ingest_timestamp", F.current_timestamp())
@@ -138,8 +151,9 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
                 "topic", "kafka_partition", "kafka_offset", "payload", F.col("_reason").alias("reason"), "broker_ts")
             _write_batch(dead, f"{out_root}/dead_letters/topic={topic}/batch={batch_id}", [])
             first = spec_targets[0]
+            # The manifest is written last; its presence marks the batch as committed.
             _write_batch(manifest_rows(valid.select(*first.columns), topic, batch_id, schema_version),
-                         f"{out_root}/manifests/topic={topic}/batch={batch_id}", [])
+                         manifest_path, [])
             decoded.unpersist()
         finally:
             batch.unpersist()
