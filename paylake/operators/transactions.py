@@ -28,7 +28,7 @@ def _with_counterparty(df: DataFrame, cps: DataFrame, with_type: bool = False) -
     return left_lookup(df, cps, "counterparty_id", "counterparty_id", cols)
 
 
-def fraud_features(txns: DataFrame, cps: DataFrame) -> DataFrame:
+def fraud_features(txns: DataFrame, cps: DataFrame, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
     """Per payment: customer running/remaining counts, gap to the previous payment,
     counterparty running count (ties included), customer amount statistics, risk flag.
 
@@ -37,8 +37,10 @@ def fraud_features(txns: DataFrame, cps: DataFrame) -> DataFrame:
     holds a large share of all rows never lands in one task: rows are windowed
     within (key, hour bucket) partitions, and each bucket's offset is a prefix sum
     over the small per-bucket count table. Null dates form a final bucket.
+    ``bucket_unit`` ('day', 'hour', 'minute') trades window-partition size against
+    the size of the per-bucket table.
     """
-    bucket = F.coalesce(F.date_trunc(BUCKET_UNIT, "transaction_date"), ts_lit(NULL_BUCKET))
+    bucket = F.coalesce(F.date_trunc(bucket_unit, "transaction_date"), ts_lit(NULL_BUCKET))
     p = txns.select(
         "transaction_id", *CUSTOMER, "counterparty_id", "amount", "status", "transaction_date",
         bucket.alias("_bucket"),

@@ -88,6 +88,18 @@ def run_export_graph_ntriples(spark: SparkSession, tables_dir: str, base=BASE, v
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def run_export_graph_turtle(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write the graph as Turtle text files, one block per subject, and return the blocks."""
+    lake = Lake(spark, tables_dir)
+    out = out_dir or run_dir(spark, "turtle")
+    g.write_triples(_graph(lake, base, vocab, now), f"{out}/triples")
+    stored = g.read_triples(spark, f"{out}/triples")
+    g.export_triples(stored, f"{out}/turtle", "turtle")
+    # Blocks span several lines, so they are returned from the stored triples, not re-read as text.
+    return g.turtle_blocks(stored)
+
+
 def run_publish_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW,
                         store_path: str | None = None) -> DataFrame:
     """Append to the triple store only the triples it lacks; return the store."""
@@ -338,6 +350,16 @@ SELECT DISTINCT '<' || subject || '> <' || predicate || '> ' ||
 FROM ({BUILD_GRAPH_SQL})
 """
 
+EXPORT_GRAPH_TURTLE_SQL = f"""
+WITH t AS ({BUILD_GRAPH_SQL}),
+p AS (SELECT DISTINCT subject, '<' || predicate || '> ' ||
+  CASE WHEN object_kind = 'iri' THEN '<' || object || '>'
+       WHEN datatype IS NOT NULL THEN '"' || {_NT_ESC} || '"^^<' || datatype || '>'
+       ELSE '"' || {_NT_ESC} || '"' END AS pair FROM t)
+SELECT '<' || subject || '> ' || array_to_string(list_sort(list(pair)), ' ;' || chr(10) || '    ') || ' .' AS block
+FROM p GROUP BY subject
+"""
+
 GRAPH_PROFILE_SQL = f"""
 WITH t AS ({BUILD_GRAPH_SQL})
 SELECT 'class' AS kind, object AS name, count(DISTINCT subject) AS value FROM t

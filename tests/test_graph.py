@@ -23,6 +23,7 @@ CASES = [
     (p.run_risk_profile_triples, p.RISK_PROFILE_TRIPLES_SQL),
     (p.run_build_graph, p.BUILD_GRAPH_SQL),
     (p.run_export_graph_ntriples, p.EXPORT_GRAPH_NTRIPLES_SQL),
+    (p.run_export_graph_turtle, p.EXPORT_GRAPH_TURTLE_SQL),
     (p.run_publish_triples, p.BUILD_GRAPH_SQL),
     (p.run_graph_profile, p.GRAPH_PROFILE_SQL),
     (p.run_churn_risk, p.CHURN_RISK_SQL),
@@ -161,3 +162,36 @@ def test_norm_equals_python_lower_strip(spark):
         assert [r[0] for r in df.select(norm("v")).collect()] == [v.lower().strip() for v in values]
 
     check()
+
+
+def test_fixture_triple_counts(spark):
+    now = d.NOW
+    customers = spark.createDataFrame(
+        [("C1", "john@acme.com", "kyc_9999", "John", "active"), ("C2", "jane@techcorp.io", "kyc_8888", "Jane", "active"),
+         ("C3", "bob@x.io", "kyc_7", "Bob", "suspended")],
+        "customer_id string, email string, kyc_id string, name string, status string")
+    t0 = d.NOW.replace(tzinfo=None)
+    changes = spark.createDataFrame(
+        [(f"A{i}", "C1", e, k, "n", "CHECKING", "USD", 10.5 * i, 1.0, "ACTIVE", t0, t0, 1, t0, "I")
+         for i, (e, k) in enumerate([("john@acme.com", "kyc_9999"), ("JOHN@acme.com ", "kyc_9999"),
+                                     ("jane@techcorp.io", "kyc_8888")])],
+        "account_id string, customer_id string, customer_email string, customer_kyc_id string, customer_name string, "
+        "account_type string, currency string, balance double, available_balance double, status string, "
+        "opened_date timestamp, last_updated timestamp, _batch_id long, _committed_at timestamp, _op string")
+    assert g.customer_triples(customers, BASE, "v#", now).count() == 18
+    assert g.account_triples(changes, customers, BASE, "v#", now).count() == 24
+    payments = spark.createDataFrame(
+        [(f"T{i}", "john@acme.com", "kyc_9999", f"CP{i % 2}", 12.5, "executed", t0) for i in range(3)],
+        "transaction_id string, customer_email string, customer_kyc_id string, counterparty_id string, "
+        "amount decimal(15,2), status string, transaction_date timestamp")
+    cps = spark.createDataFrame([("CP0", "Shop", "merchant"), ("CP1", "Bank", "bank")],
+                                "counterparty_id string, counterparty_name string, counterparty_type string")
+    assert g.transaction_triples(payments, BASE, "v#", now).count() == 27
+    assert g.counterparty_triples(cps, BASE, "v#", now).count() == 12
+    profiles = spark.createDataFrame(
+        [(f"R{i}", "john@acme.com", "kyc_9999", 0.15 * i, "LOW", "COMPLIANT", "VERIFIED", i, t0, t0, f"note {i}")
+         for i in range(6)],
+        "risk_id string, customer_email string, customer_kyc_id string, risk_score double, risk_level string, "
+        "compliance_status string, kyc_status string, fraud_flags_count int, last_review_date timestamp, "
+        "next_review_date timestamp, review_notes string")
+    assert g.risk_profile_triples(profiles, BASE, "v#", now).count() == 78

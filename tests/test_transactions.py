@@ -27,3 +27,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("unit", ["minute", "day"])
+def test_fraud_features_bucket_size_does_not_change_results(spark, odd_dir, unit):
+    from paylake.operators import transactions as tx
+    from paylake.sources.tables import Lake
+    from tests.oracle import spark_rows
+
+    lake = Lake(spark, odd_dir)
+    hourly = sorted(spark_rows(tx.fraud_features(lake.payments, lake.counterparties)), key=repr)
+    other = sorted(spark_rows(tx.fraud_features(lake.payments, lake.counterparties, unit)), key=repr)
+    assert hourly == other
