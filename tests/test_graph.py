@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from decimal import Decimal
 
 import pytest
 from paylake.functions.iri import customer_iri, entity_iri
@@ -181,7 +182,7 @@ def test_fixture_triple_counts(spark):
     assert g.customer_triples(customers, BASE, "v#", now).count() == 18
     assert g.account_triples(changes, customers, BASE, "v#", now).count() == 24
     payments = spark.createDataFrame(
-        [(f"T{i}", "john@acme.com", "kyc_9999", f"CP{i % 2}", 12.5, "executed", t0) for i in range(3)],
+        [(f"T{i}", "john@acme.com", "kyc_9999", f"CP{i % 2}", Decimal("12.50"), "executed", t0) for i in range(3)],
         "transaction_id string, customer_email string, customer_kyc_id string, counterparty_id string, "
         "amount decimal(15,2), status string, transaction_date timestamp")
     cps = spark.createDataFrame([("CP0", "Shop", "merchant"), ("CP1", "Bank", "bank")],
