@@ -50,7 +50,7 @@ RETENTION_YEARS = {
     "market_data.fx_rates": 1,
 }
 
-# The data contract of the transaction feed masks its PII columns for external analysts;
+# The transaction feed's data-product definition masks its PII columns for external analysts;
 # the role is spelled three ways across the platform, and all three count.
 EXTERNAL_ANALYST_ROLES = ("external-analyst", "external-analysts", "external_analyst")
 FEED_PII_COLUMNS = ("account_id", "account_holder_name")
