@@ -230,6 +230,28 @@ def retention_with_exceptions(changes: DataFrame, cps: DataFrame, ledger: DataFr
     return out.withColumn("expired", F.coalesce(F.col("expires_at") <= ts_lit(now), F.lit(False)))
 
 
+def transaction_expiry(ledger: DataFrame, scores: DataFrame, now: dt.datetime,
+                       is_test: Column | None = None, fraud_score_over: float = 0.9,
+                       default_years: int = 7, fraud_years: int = 10, test_days: int = 30) -> DataFrame:
+    """Expiry per lake transaction under the exception rules: a transaction with a fraud score above
+    ``fraud_score_over`` (or an AML flag) is kept ``fraud_years``; one matching ``is_test`` only
+    ``test_days``; others the table's ``default_years``. Years are 365 days.
+
+    Scores are reduced to one flag per transaction before the join.
+    """
+    flagged = scores.groupBy("transaction_id").agg(
+        F.bool_or(F.coalesce((F.col("fraud_score") > fraud_score_over) | F.col("aml_flag"), F.lit(False)))
+        .alias("_fraud"))
+    t = ledger.join(flagged, "transaction_id", "left")
+    fraud = F.coalesce(F.col("_fraud"), F.lit(False))
+    test = F.coalesce(is_test, F.lit(False)) if is_test is not None else F.lit(False)
+    days = (F.when(fraud, F.lit(fraud_years * 365)).when(test, F.lit(test_days))
+            .otherwise(F.lit(default_years * 365)))
+    expires = F.col("booking_timestamp") + F.make_dt_interval(days=days)
+    return t.select("transaction_id", "booking_timestamp", fraud.alias("fraudulent"), test.alias("test"),
+                    expires.alias("expires_at"), (expires <= ts_lit(now)).alias("expired"))
+
+
 def erasure_matches(requests: DataFrame, df: DataFrame, email: str, kyc: str) -> DataFrame:
     """Rows of ``df`` that belong to a request (normalised email and KYC id; nulls never match)."""
     req = requests.select("email", "kyc_id", norm("email").alias("_re"), norm("kyc_id").alias("_rk"))

@@ -97,3 +97,22 @@ def test_erasure_rewrites_tables(spark, small_dir, tmp_path):
     before = spark.read.parquet(f"{small_dir}/payments.parquet").count()
     after = spark.read.parquet(str(tmp_path / "payments")).count()
     assert before - after == total > 0
+
+
+def test_transaction_expiry_exceptions(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    t0 = dt.datetime(2020, 1, 1)
+    # Made-up ledger rows and scores: a fraudulent, a test and an ordinary transaction.
+    ledger = spark.createDataFrame([("f", t0, "M1"), ("t", t0, "TEST"), ("o", t0, "M2")],
+                                   "transaction_id string, booking_timestamp timestamp, merchant_id string")
+    scores = spark.createDataFrame([("f", 0.95, False), ("f", 0.2, False), ("o", 0.1, None)],
+                                   "transaction_id string, fraud_score double, aml_flag boolean")
+    now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = {r["transaction_id"]: r for r in gov.transaction_expiry(
+        ledger, scores, now, is_test=F.col("merchant_id") == "TEST").collect()}
+    assert rows["f"]["expires_at"] == t0 + dt.timedelta(days=3650) and not rows["f"]["expired"]
+    assert rows["t"]["expires_at"] == t0 + dt.timedelta(days=30) and rows["t"]["expired"]
+    assert rows["o"]["expires_at"] == t0 + dt.timedelta(days=2555) and not rows["o"]["expired"]
