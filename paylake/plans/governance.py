@@ -85,6 +85,12 @@ def run_retention_with_exceptions(spark: SparkSession, tables_dir: str, now=NOW)
                                          lake.payments, now)
 
 
+def run_transaction_retention(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
+    """Expiry of every lake transaction: fraud-flagged ones kept ten years, others seven."""
+    lake = Lake(spark, tables_dir)
+    return gov.transaction_expiry(lake.ledger_txns, lake.fraud_scores, now)
+
+
 def erase(spark: SparkSession, tables_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Erase the requested people from payments, risk profiles and the account history.
 
@@ -245,3 +251,12 @@ WHERE h.fraud_score > 0.9 AND h.evaluated_at + INTERVAL 2 HOUR <= {_NOW}
   AND NOT EXISTS (SELECT 1 FROM fraud_scores l WHERE l.transaction_id = h.transaction_id
     AND l.evaluated_at > h.evaluated_at AND l.evaluated_at <= h.evaluated_at + INTERVAL 2 HOUR)
 """
+
+TRANSACTION_RETENTION_SQL = f"""
+WITH f AS (SELECT transaction_id, bool_or(coalesce(fraud_score > 0.9 OR aml_flag, FALSE)) AS fr
+  FROM fraud_scores GROUP BY transaction_id),
+t AS (SELECT l.transaction_id, l.booking_timestamp, coalesce(f.fr, FALSE) AS fraudulent, FALSE AS test,
+  l.booking_timestamp + to_days(CASE WHEN coalesce(f.fr, FALSE) THEN 3650 ELSE 2555 END) AS expires_at
+  FROM ledger_txns l LEFT JOIN f ON l.transaction_id = f.transaction_id)
+SELECT *, expires_at <= {_NOW} AS expired FROM t
+"""

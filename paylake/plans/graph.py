@@ -93,11 +93,11 @@ def run_export_graph_turtle(spark: SparkSession, tables_dir: str, base=BASE, voc
     """Write the graph as Turtle text files, one block per subject, and return the blocks."""
     lake = Lake(spark, tables_dir)
     out = out_dir or run_dir(spark, "turtle")
-    g.write_triples(_graph(lake, base, vocab, now), f"{out}/triples")
-    stored = g.read_triples(spark, f"{out}/triples")
-    g.export_triples(stored, f"{out}/turtle", "turtle")
-    # Blocks span several lines, so they are returned from the stored triples, not re-read as text.
-    return g.turtle_blocks(stored)
+    # Blocks span several lines, so the returned rows come from a checkpoint of the blocks
+    # (computed once) rather than from re-reading the text files.
+    blocks = g.turtle_blocks(_graph(lake, base, vocab, now)).checkpoint(eager=True)
+    save_text(blocks, out)
+    return blocks
 
 
 def run_publish_triples(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW,

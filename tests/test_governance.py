@@ -22,6 +22,7 @@ CASES = [
     (p.run_compliance_violations, p.COMPLIANCE_VIOLATIONS_SQL),
     (p.run_apply_retention, p.APPLY_RETENTION_SQL),
     (p.run_retention_with_exceptions, p.RETENTION_WITH_EXCEPTIONS_SQL),
+    (p.run_transaction_retention, p.TRANSACTION_RETENTION_SQL),
     (p.run_audit_report, p.AUDIT_REPORT_SQL),
     (p.run_aml_alerts, p.AML_ALERTS_SQL),
 ]
