@@ -9,12 +9,14 @@ micro-batch trigger against the message bus or the landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paylake.operators.accounts import VERSION_ORDER
 from paylake.plans import lake as lake_plans
 from paylake.session import ensure_utc, run_dir
 from paylake.sources import feeds
 from paylake.sources.schemas import ACCOUNT_CHANGE_COLUMNS, ACCOUNT_COLUMNS, FX_COLUMNS, LEDGER_COLUMNS, schema_of
+from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import table_path
 from paylake.streaming import ingest as ing
 from paylake.streaming import state as st
@@ -151,9 +153,31 @@ def _append_stream(spark, stream: DataFrame, name: str) -> DataFrame:
 
 
 def run_stream_hourly_velocity(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
-    """Streaming customer-hour velocity, emitted once the hour is complete."""
-    return _append_stream(spark, st.hourly_velocity_stream(table_stream(spark, tables_dir, "payments"), more_than),
-                          "stream_hourly_velocity")
+    """Streaming customer-hour velocity, emitted once the hour is complete. When the input ends,
+    the hours the stream has not closed (past its final watermark) are closed in one batch pass,
+    so the result covers the whole stream with every hour once."""
+    import datetime as dt
+
+    out = run_dir(spark, "stream_hourly_velocity")
+    stream = st.hourly_velocity_stream(table_stream(spark, tables_dir, "payments"), more_than)
+    q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    progress = q.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    closed_until = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else None
+    # Hours whose window ends after the final watermark are still open: close them now. One more
+    # hour is recomputed in batch (and dropped from the stream output) so the boundary is safe.
+    open_from = None if closed_until is None else (
+        closed_until.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=1))
+    from paylake.sources.tables import Lake
+
+    flush = st.hourly_velocity_open_hours(Lake(spark, tables_dir).payments, open_from, more_than)
+    save_parquet(flush, f"{out}/final_hours")
+    emitted = spark.read.parquet(f"{out}/table")
+    if open_from is not None:
+        emitted = emitted.filter(F.col("transaction_hour") < F.lit(open_from))
+    return emitted.unionByName(spark.read.parquet(f"{out}/final_hours"))
 
 
 def run_settled_fx_ticks_stream(spark: SparkSession, tables_dir: str, grace: int = 600) -> DataFrame:

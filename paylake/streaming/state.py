@@ -80,22 +80,45 @@ def settled_ticks_stream(ticks: DataFrame, grace_seconds: int = 600) -> DataFram
     )
 
 
+VELOCITY_KEYS = ["customer_email", "customer_kyc_id"]
+
+
+def _velocity_columns(df: DataFrame, window_col: str, more_than: int) -> DataFrame:
+    return df.filter(F.col("transactions_per_hour") > more_than).select(
+        *VELOCITY_KEYS, F.col(f"{window_col}.start").alias("transaction_hour"), "transactions_per_hour",
+        F.col("total_amount_per_hour").cast("decimal(25,2)").alias("total_amount_per_hour"), "max_amount",
+        F.col("unique_counterparties").cast("long").alias("unique_counterparties"))
+
+
 def hourly_velocity_stream(payments: DataFrame, more_than: int = 3, lateness: str = "2 hours") -> DataFrame:
-    """Append-mode stream: per customer and UTC clock hour, emitted once the hour is complete."""
-    return (
+    """Append-mode stream: per customer and UTC clock hour, emitted once the hour is complete.
+
+    Two chained stateful aggregations: per (customer, hour, counterparty) first,
+    then per (customer, hour), so distinct counterparties are counted exactly
+    without collecting them into one value.
+    """
+    per_cp = (
         payments.filter(F.col("transaction_date").isNotNull())
         .withWatermark("transaction_date", lateness)
-        .groupBy("customer_email", "customer_kyc_id", F.window("transaction_date", "1 hour").alias("_w"))
-        .agg(
-            F.count(F.lit(1)).alias("transactions_per_hour"),
-            F.sum("amount").cast("decimal(25,2)").alias("total_amount_per_hour"),
-            F.max("amount").alias("max_amount"),
-            F.size(F.collect_set("counterparty_id")).cast("long").alias("unique_counterparties"),
-        )
-        .filter(F.col("transactions_per_hour") > more_than)
-        .select("customer_email", "customer_kyc_id", F.col("_w.start").alias("transaction_hour"),
-                "transactions_per_hour", "total_amount_per_hour", "max_amount", "unique_counterparties")
+        .groupBy(*VELOCITY_KEYS, F.window("transaction_date", "1 hour").alias("_w"), "counterparty_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"), F.max("amount").alias("_m"))
     )
+    per_hour = per_cp.groupBy(*VELOCITY_KEYS, F.window(F.window_time("_w"), "1 hour").alias("_h")).agg(
+        F.sum("_n").alias("transactions_per_hour"), F.sum("_s").alias("total_amount_per_hour"),
+        F.max("_m").alias("max_amount"), F.count("counterparty_id").alias("unique_counterparties"))
+    return _velocity_columns(per_hour, "_h", more_than)
+
+
+def hourly_velocity_open_hours(payments: DataFrame, since, more_than: int = 3) -> DataFrame:
+    """The same aggregate, in batch, for the hours starting at or after ``since``: the hours a
+    stream has not closed yet when its input ends."""
+    p = payments.filter(F.col("transaction_date").isNotNull())
+    if since is not None:
+        p = p.filter(F.col("transaction_date") >= F.lit(since))
+    per_hour = p.groupBy(*VELOCITY_KEYS, F.window("transaction_date", "1 hour").alias("_h")).agg(
+        F.count(F.lit(1)).alias("transactions_per_hour"), F.sum("amount").alias("total_amount_per_hour"),
+        F.max("amount").alias("max_amount"), F.count_distinct("counterparty_id").alias("unique_counterparties"))
+    return _velocity_columns(per_hour, "_h", more_than)
 
 
 def dedup_events(df: DataFrame, keys: Sequence[str], ts: str, delay: str = "1 hour") -> DataFrame:
