@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -13,12 +13,27 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 def ts_lit(value: dt.datetime | str) -> Column:
     """A UTC timestamp literal from a datetime or an ISO string."""
-    if isinstance(value, str):
-        value = parse_ts(value)
-    micros = int(round(value.timestamp() * 1_000_000)) if value.tzinfo else None
-    if micros is None:
-        raise ValueError("timestamps must be timezone-aware (UTC)")
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(to_micros(value)))
+
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def to_micros(value: dt.datetime | str) -> int:
+    """Exact microseconds since the epoch (no float rounding); naive values are UTC."""
+    return (parse_ts(value) - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def from_micros(micros: int) -> dt.datetime:
+    """A UTC datetime from microseconds since the epoch."""
+    return _EPOCH + dt.timedelta(microseconds=micros)
+
+
+def latest_instant(df: DataFrame, col: str) -> dt.datetime | None:
+    """The latest value of a timestamp column as a UTC datetime (one-row aggregate), read as
+    microseconds so the Python process time zone plays no part."""
+    micros = df.agg(F.max(F.unix_micros(col))).first()[0]
+    return None if micros is None else from_micros(micros)
 
 
 def parse_ts(value: str | dt.datetime) -> dt.datetime:

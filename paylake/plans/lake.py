@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.functions.timeutil import sql_ts
+from paylake.functions.timeutil import latest_instant, sql_ts
 from paylake.operators import lake as lk
 from paylake.operators import merchants as mc
 from paylake.operators import risk as rk
@@ -51,10 +51,12 @@ def run_duplicate_keys(spark: SparkSession, tables_dir: str, keys: list[str] | N
     return lk.duplicate_keys(Lake(spark, tables_dir).ledger_txns, keys)
 
 
-def run_high_risk_merchants(spark: SparkSession, tables_dir: str, now=NOW, limit_over: float = 50_000,
+def run_high_risk_merchants(spark: SparkSession, tables_dir: str, now=None, limit_over: float = 50_000,
                             min_avg: float = 0.5) -> DataFrame:
-    """Active high-limit merchants with a high mean fraud score over 24 hours."""
+    """Active high-limit merchants with a high mean fraud score over the 24 hours up to ``now``
+    (by default the latest booking in the ledger)."""
     lake = Lake(spark, tables_dir)
+    now = now or latest_instant(lake.ledger_txns, "booking_timestamp") or NOW
     return mc.high_risk_merchants(lake.counterparties, lake.ledger_txns, lake.fraud_scores, now, limit_over, min_avg)
 
 
@@ -146,7 +148,7 @@ FROM ledger_txns GROUP BY transaction_id HAVING count(*) > 1
 HIGH_RISK_MERCHANTS_SQL = f"""
 WITH r AS (SELECT t.transaction_id, t.merchant_id, t.amount, s.fraud_score FROM ledger_txns t
   LEFT JOIN fraud_scores s ON t.transaction_id = s.transaction_id
-  WHERE t.booking_timestamp > {_NOW} - INTERVAL 24 HOUR)
+  WHERE t.booking_timestamp > (SELECT max(booking_timestamp) FROM ledger_txns) - INTERVAL 24 HOUR)
 SELECT c.counterparty_id, c.counterparty_name, c.credit_limit, c.status,
   count(r.transaction_id) AS transaction_count_24h, sum(r.amount) AS total_amount_24h,
   avg(r.fraud_score) AS avg_fraud_score

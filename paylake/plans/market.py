@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.functions.timeutil import sql_ts
+from paylake.functions.timeutil import latest_instant, sql_ts
 from paylake.operators import market as mk
 from paylake.plans import defaults as d
 from paylake.sources.tables import Lake
@@ -17,9 +17,11 @@ def run_fx_volatility(spark: SparkSession, tables_dir: str, now=NOW, days: int =
     return mk.fx_volatility(Lake(spark, tables_dir).fx_ticks, now, days)
 
 
-def run_fx_moves(spark: SparkSession, tables_dir: str, now=NOW, threshold: float = 0.02) -> DataFrame:
-    """Hourly OHLC per pair since yesterday where the close moved beyond the threshold."""
-    return mk.fx_moves(Lake(spark, tables_dir).fx_ticks, now, threshold)
+def run_fx_moves(spark: SparkSession, tables_dir: str, now=None, threshold: float = 0.02) -> DataFrame:
+    """Hourly OHLC per pair since yesterday where the close moved beyond the threshold; ``now``
+    defaults to the latest tick."""
+    ticks = Lake(spark, tables_dir).fx_ticks
+    return mk.fx_moves(ticks, now or latest_instant(ticks, "tick_ts") or NOW, threshold)
 
 
 def run_fresh_fx_ticks(spark: SparkSession, tables_dir: str, now=NOW, max_age: int = 300) -> DataFrame:
@@ -53,7 +55,8 @@ WITH g AS (
   SELECT currency_pair, date_trunc('hour', tick_ts) AS hour_start,
     arg_min(rate, (tick_ts, received_at, rate)) AS open_rate, max(rate) AS high_rate, min(rate) AS low_rate,
     arg_max(rate, (tick_ts, received_at, rate)) AS close_rate
-  FROM fx_ticks WHERE tick_ts > {_TODAY} - INTERVAL 1 DAY GROUP BY 1, 2)
+  FROM fx_ticks WHERE tick_ts > date_trunc('day', (SELECT max(tick_ts) FROM fx_ticks)) - INTERVAL 1 DAY
+  GROUP BY 1, 2)
 SELECT *, round(abs(close_rate - open_rate) * 100.0 / open_rate, 2) AS pct_move FROM g
 WHERE open_rate <> 0 AND abs(close_rate - open_rate) / open_rate > 0.02
 """

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.functions.timeutil import sql_ts
+from paylake.functions.timeutil import latest_instant, sql_ts
 from paylake.operators import quality as q
 from paylake.operators import slo
 from paylake.plans import defaults as d
@@ -97,9 +97,13 @@ def run_invalid_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.invalid_transitions(Lake(spark, tables_dir).ledger_txns, q.TRANSITIONS_ALLOWED)
 
 
-def run_failure_breakdown(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
-    """Last hour's check failures per rule and their share."""
-    return q.failure_breakdown(Lake(spark, tables_dir).ops_log, now)
+def run_failure_breakdown(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Check failures per rule in the hour up to ``now`` (by default the latest check run) and
+    their share."""
+    ops = Lake(spark, tables_dir).ops_log
+    if now is None:
+        now = latest_instant(ops.filter(F.col("kind") == "check"), "event_ts") or NOW
+    return q.failure_breakdown(ops, now)
 
 
 def run_freshness(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
@@ -155,6 +159,7 @@ def run_sustained_alerts(spark: SparkSession, tables_dir: str, start=d.PERIOD_ST
 # ---------------------------------------------------------------- reference SQL
 
 _NOW = sql_ts(NOW)
+_LAST_CHECK = "(SELECT max(event_ts) FROM ops_log WHERE kind = 'check')"
 
 
 def _rule_sql(table: str, rules: dict[str, str]) -> str:
@@ -224,7 +229,8 @@ WHERE from_status IS NOT NULL AND from_status IS DISTINCT FROM status
 
 FAILURE_BREAKDOWN_SQL = f"""
 WITH r AS (SELECT rule_name, count(*) AS checks, coalesce(sum(rows_failed), 0)::BIGINT AS failures FROM ops_log
-  WHERE kind = 'check' AND event_ts > {_NOW} - INTERVAL 1 HOUR AND event_ts <= {_NOW} GROUP BY rule_name)
+  WHERE kind = 'check' AND event_ts > {_LAST_CHECK} - INTERVAL 1 HOUR AND event_ts <= {_LAST_CHECK}
+  GROUP BY rule_name)
 SELECT rule_name, checks, failures,
   CASE WHEN sum(failures) OVER () > 0 THEN {pct_of("failures", "sum(failures) OVER ()")} END AS share_pct FROM r
 """
