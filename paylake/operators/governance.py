@@ -311,3 +311,11 @@ def aml_alerts(scores: DataFrame, now: dt.datetime, min_score: float = 0.9, revi
         "transaction_id", "account_id", "fraud_score", "risk_level", "evaluated_at",
         (micros_between(ts_lit(now), F.col("evaluated_at")) / F.lit(3_600_000_000.0)).alias("hours_unreviewed"),
     )
+
+
+def masking_audit(ops: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Per table and masked column in [start, end): queries that had it masked and distinct users."""
+    q = ops.filter((F.col("kind") == "query") & (F.col("event_ts") >= ts_lit(start)) & (F.col("event_ts") < ts_lit(end)))
+    cols = q.select("table_name", "user_id", F.explode(F.array_distinct("columns_masked")).alias("column_name"))
+    return cols.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("masked_queries"), F.count_distinct("user_id").alias("masked_users"))

@@ -116,6 +116,11 @@ def run_audit_report(spark: SparkSession, tables_dir: str, start=d.PERIOD_START,
     return gov.audit_report(Lake(spark, tables_dir).ops_log, start, end)
 
 
+def run_masking_audit(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END) -> DataFrame:
+    """Per table and column: queries that had the column masked in a period, and distinct users."""
+    return gov.masking_audit(Lake(spark, tables_dir).ops_log, start, end)
+
+
 def run_aml_alerts(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
     """High-score fraud evaluations not reviewed (re-evaluated) within two hours."""
     return gov.aml_alerts(Lake(spark, tables_dir).fraud_scores, now)
@@ -260,3 +265,10 @@ t AS (SELECT l.transaction_id, l.booking_timestamp, coalesce(f.fr, FALSE) AS fra
   FROM ledger_txns l LEFT JOIN f ON l.transaction_id = f.transaction_id)
 SELECT *, expires_at <= {_NOW} AS expired FROM t
 """
+
+MASKING_AUDIT_SQL = f"""
+WITH q AS (SELECT table_name, user_id, unnest(list_distinct(columns_masked)) AS column_name FROM ops_log
+  WHERE kind = 'query' AND event_ts >= {sql_ts(d.PERIOD_START)} AND event_ts < {sql_ts(d.PERIOD_END)})
+SELECT table_name, column_name, count(*) AS masked_queries, count(DISTINCT user_id) AS masked_users
+FROM q GROUP BY table_name, column_name
+"""

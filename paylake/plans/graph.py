@@ -184,6 +184,12 @@ def run_customer_360(spark: SparkSession, tables_dir: str, base=BASE) -> DataFra
     return ch.customer_360(lake.bank_customers, lake.account_updates, lake.payments, lake.risk_profiles, base)
 
 
+def run_customer_accounts(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
+    """Per customer: current accounts owned under its IRI, with balances."""
+    lake = Lake(spark, tables_dir)
+    return ch.customer_accounts(lake.bank_customers, lake.account_updates, base)
+
+
 def run_risk_watchlist(spark: SparkSession, tables_dir: str, base=BASE) -> DataFrame:
     """High-risk or non-compliant profiles with the customer's email."""
     lake = Lake(spark, tables_dir)
@@ -479,3 +485,11 @@ SELECT * FROM agg WHERE unknown_to_accounts OR distinct_keys > 1
 """
 
 CHURN_REFRESH_SQL = CHURN_RISK_SQL
+
+CUSTOMER_ACCOUNTS_SQL = f"""
+WITH {_CUSTOMERS}, {_CURRENT_ACCOUNTS}
+SELECT c.customer_iri, c.customer_name, c.customer_email, a.account_id, a.account_type, a.status, a.balance,
+  a.available_balance
+FROM customers c JOIN current_accounts a ON c.customer_iri = {_ciri('a.customer_email', 'a.customer_kyc_id')}
+WHERE c.customer_iri IS NOT NULL
+"""

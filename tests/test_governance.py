@@ -24,6 +24,7 @@ CASES = [
     (p.run_retention_with_exceptions, p.RETENTION_WITH_EXCEPTIONS_SQL),
     (p.run_transaction_retention, p.TRANSACTION_RETENTION_SQL),
     (p.run_audit_report, p.AUDIT_REPORT_SQL),
+    (p.run_masking_audit, p.MASKING_AUDIT_SQL),
     (p.run_aml_alerts, p.AML_ALERTS_SQL),
 ]
 

@@ -34,6 +34,7 @@ CASES = [
     (p.run_repeat_failures, p.REPEAT_FAILURES_SQL),
     (p.run_customer_360, p.CUSTOMER_360_SQL),
     (p.run_risk_watchlist, p.RISK_WATCHLIST_SQL),
+    (p.run_customer_accounts, p.CUSTOMER_ACCOUNTS_SQL),
     (p.run_link_audit, p.LINK_AUDIT_SQL),
     (p.run_churn_refresh, p.CHURN_REFRESH_SQL),
 ]
