@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from paylake.operators.accounts import VERSION_ORDER
 from paylake.plans import lake as lake_plans
@@ -47,7 +48,13 @@ def ingest(spark: SparkSession, tables_dir: str, topic: str, out_root: str | Non
 
 def _ingest_result(spark, tables_dir, topic, table, columns) -> DataFrame:
     out = ingest(spark, tables_dir, topic)
-    return ing.read_target(spark, out, table, columns)
+    try:
+        return ing.read_target(spark, out, table, columns)
+    except AnalysisException:
+        # No micro-batch had data: the table is empty, with the feed's schema.
+        empty = spark.createDataFrame([], schema_of("feed_messages"))
+        decoded = feeds.valid_messages(empty, topic).withColumn("ingest_timestamp", F.current_timestamp())
+        return decoded.select(*columns)
 
 
 _TX = ["kafka_partition", "kafka_offset", *feeds.FEEDS["transactions-raw"].output_columns(), "ingest_timestamp"]
@@ -116,7 +123,10 @@ def _upsert(spark, tables_dir, table, keys, order, keep_last, columns, name) ->
     q = st.upsert_stream(spark, table_stream(spark, tables_dir, table).select(*columns), f"{out}/state",
                          f"{out}/checkpoint", keys, order, keep_last)
     q.awaitTermination()
-    return st.read_state(spark, f"{out}/state", columns)
+    try:
+        return st.read_state(spark, f"{out}/state", columns)
+    except AnalysisException:
+        return spark.createDataFrame([], schema_of(table)).select(*columns)
 
 
 def run_dedup_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:

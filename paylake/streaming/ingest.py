@@ -112,11 +112,25 @@ def _committed(spark: SparkSession, manifest_path: str) -> bool:
         return False
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+# A micro-batch up to this many rows is written with one file per partition value, spread over
+# the cluster's tasks; larger batches are rebalanced by adaptive execution.
+SMALL_BATCH_ROWS = 1_000_000
+
+
+def _write_batch(df: DataFrame, path: str, partitions: list[str], rows: int | None = None) -> None:
     """Write one micro-batch's own folder (replacing what an interrupted attempt of the same
-    batch left). Rows are rebalanced on the layout columns so each partition value is written
-    by few tasks, and adaptive execution splits a hot one."""
-    w = (df.hint("rebalance", *partitions) if partitions else df).write.mode("overwrite")
+    batch left).
+
+    Partitioned layout: a small batch is hash-partitioned on the layout columns into the
+    default parallelism, so every partition value gets one file and values are written in
+    parallel (a replay touching thousands of hours is not funnelled through one task); a large
+    batch is rebalanced, so adaptive execution sizes files and splits a hot value.
+    """
+    if partitions and rows is not None and rows <= SMALL_BATCH_ROWS:
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partitions)
+    elif partitions:
+        df = df.hint("rebalance", *partitions)
+    w = df.write.mode("overwrite")
     if partitions:
         w = w.partitionBy(*partitions)
     w.parquet(path)
@@ -139,14 +153,17 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
             return  # a replay of a batch whose writes all completed: nothing to redo
         batch.persist()
         try:
+            if batch.isEmpty():
+                return  # no-data batches (watermark advances) write nothing
             decoded = feeds.decode(batch, topic).withColumn("ingest_timestamp", F.current_timestamp())
             decoded.persist()
             valid = decoded.filter(F.col("_reason").isNull())
             for name, source in DERIVED.get(topic, {}).items():
                 valid = valid.withColumn(name, F.col(source))
+            rows = valid.count()
             for t in spec_targets:
                 out = valid.select(*t.columns, *[fn().alias(name) for name, fn in t.partitions.items()])
-                _write_batch(out, f"{out_root}/{t.name}/batch={batch_id}", list(t.partitions))
+                _write_batch(out, f"{out_root}/{t.name}/batch={batch_id}", list(t.partitions), rows)
             dead = decoded.filter(F.col("_reason").isNotNull()).select(
                 "topic", "kafka_partition", "kafka_offset", "payload", F.col("_reason").alias("reason"), "broker_ts")
             _write_batch(dead, f"{out_root}/dead_letters/topic={topic}/batch={batch_id}", [])
