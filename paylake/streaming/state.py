@@ -57,7 +57,8 @@ def upsert_stream(spark: SparkSession, stream: DataFrame, state_path: str, check
                   trigger: str = "5 minutes"):
     """Start a streaming query that keeps one winning row per key in ``state_path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, state_path, keys, order, keep_last, buckets)
+        if not batch.isEmpty():
+            merge_batch(spark, batch, state_path, keys, order, keep_last, buckets)
 
     w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
