@@ -16,10 +16,10 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``order`` tuple.
 
-    Written as a grouped ``max``/``min`` over a struct of (order..., row) so it
-    runs as a hash aggregate with map-side partial aggregation: a hot key is
-    reduced on every mapper before the shuffle, unlike a ``row_number`` window,
-    which would pull every row of the key into one task. Ties on the order
+    Written as a grouped ``max``/``min`` over a struct of (order..., row), which
+    Spark runs as a (sort-based) aggregate with a map-side partial step: a hot
+    key is reduced on every mapper before the shuffle, unlike a ``row_number``
+    window, which would pull every row of the key into one task. Ties on the order
     tuple are broken by the remaining columns, so the choice is deterministic.
     """
     cols = df.columns
