@@ -48,3 +48,34 @@ def test_feed_deviation_counts_off_benchmark_ticks(spark):
                                      "received_at timestamp")
     got = [tuple(r) for r in mk.feed_deviation(df).collect()]
     assert got == [("EURUSD", "primary", 2, 1, 50.0)]
+
+
+def test_cli_lists_every_job(capsys):
+    from paylake.__main__ import jobs, main
+
+    found = jobs()
+    assert {"counterparty_risk", "churn_risk", "ingest_transactions", "latency_quantiles"} <= set(found)
+    main(["list"])
+    out = capsys.readouterr().out
+    assert len(out.strip().splitlines()) == len(found)
+
+
+def test_writers_never_replace_a_folder_they_did_not_create(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from paylake.session import run_dir, write_mode
+    from paylake.sources.sinks import save_parquet
+
+    foreign = tmp_path / "kept"
+    foreign.mkdir()
+    (foreign / "precious.txt").write_text("made up for the test")
+    assert write_mode(str(foreign)) == "errorifexists"
+    with pytest.raises(AnalysisException):
+        save_parquet(spark.range(3), str(foreign))
+    assert (foreign / "precious.txt").exists()
+    owned = run_dir(spark, "guard-test")
+    assert write_mode(f"{owned}/out") == "overwrite"
+    save_parquet(spark.range(3), f"{owned}/out")
+    save_parquet(spark.range(5), f"{owned}/out")
+    assert spark.read.parquet(f"{owned}/out").count() == 5
