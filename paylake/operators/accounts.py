@@ -68,19 +68,29 @@ def diff_versions(changes: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataF
     )
 
 
-def commit_history(changes: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def commit_history(changes: DataFrame, start: dt.datetime, end: dt.datetime, bucket_size: int = 10_000) -> DataFrame:
     """Commits (distinct batch ids) in [start, end) with row counts per operation and the gap
-    since the previous commit. The window runs over the per-commit summary, one row per batch."""
+    since the previous commit (the next smaller batch id in the whole table).
+
+    The previous commit is found in two levels so no task orders every commit:
+    within buckets of ``bucket_size`` consecutive batch ids by a window, and for
+    a bucket's first commit from the per-bucket table of last commits.
+    """
     commits = changes.groupBy(F.col("_batch_id").alias("batch_id")).agg(
         F.max("_committed_at").alias("committed_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_op") == "I").alias("inserts"),
         F.count_if(F.col("_op") == "U").alias("updates"),
         F.count_if(F.col("_op") == "D").alias("deletes"),
-    )
-    w = Window.orderBy("batch_id")
+    ).withColumn("_bucket", F.floor(F.col("batch_id") / F.lit(bucket_size)))
+    last_of_bucket = commits.groupBy("_bucket").agg(
+        F.max_by("committed_at", "batch_id").alias("_last")
+    ).withColumn("_prev_bucket_last", F.lag("_last").over(Window.orderBy("_bucket"))).drop("_last")
+    in_bucket = Window.partitionBy("_bucket").orderBy("batch_id")
+    previous = F.coalesce(F.lag("committed_at").over(in_bucket), F.col("_prev_bucket_last"))
     return (
-        commits.withColumn("gap_seconds", seconds_between(F.col("committed_at"), F.lag("committed_at").over(w)))
+        commits.join(last_of_bucket, "_bucket")
+        .withColumn("gap_seconds", seconds_between(F.col("committed_at"), previous))
         .filter((F.col("committed_at") >= ts_lit(start)) & (F.col("committed_at") < ts_lit(end)))
         .select("batch_id", "committed_at", "rows", "inserts", "updates", "deletes", "gap_seconds")
     )

@@ -43,3 +43,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_commit_history_gaps_across_buckets(spark, small_dir):
+    from paylake.operators.accounts import commit_history
+    from paylake.plans import defaults as d
+    from tests.oracle import spark_rows
+
+    changes = spark.read.parquet(f"{small_dir}/account_updates.parquet")
+    whole = sorted(spark_rows(commit_history(changes, d.EARLIER, d.PERIOD_END)))
+    tiny_buckets = sorted(spark_rows(commit_history(changes, d.EARLIER, d.PERIOD_END, bucket_size=3)))
+    assert whole == tiny_buckets and len(whole) > 3
