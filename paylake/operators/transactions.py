@@ -36,14 +36,26 @@ def fraud_features(txns: DataFrame, cps: DataFrame, bucket_unit: str = BUCKET_UN
     Running counts are computed in two levels so a customer or counterparty that
     holds a large share of all rows never lands in one task: rows are windowed
     within (key, hour bucket) partitions, and each bucket's offset is a prefix sum
-    over the small per-bucket count table. Null dates form a final bucket.
+    over the small per-bucket count table. Undated rows follow every dated bucket, split into
+    transaction-id ranges by range partitioning.
     ``bucket_unit`` ('day', 'hour', 'minute') trades window-partition size against
     the size of the per-bucket table.
     """
-    bucket = F.coalesce(F.date_trunc(bucket_unit, "transaction_date"), ts_lit(NULL_BUCKET))
-    p = txns.select(
-        "transaction_id", *CUSTOMER, "counterparty_id", "amount", "status", "transaction_date",
-        bucket.alias("_bucket"),
+    cols = ["transaction_id", *CUSTOMER, "counterparty_id", "amount", "status", "transaction_date"]
+    dated = txns.filter(F.col("transaction_date").isNotNull()).select(
+        *cols, F.date_trunc(bucket_unit, "transaction_date").alias("_bucket"))
+    # Undated rows sort last, by transaction id. They are range-partitioned on (customer, id), so
+    # one customer's undated rows are split into id ranges; range i becomes a bucket placed after
+    # every dated bucket, in range order.
+    ranges = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    undated = (
+        txns.filter(F.col("transaction_date").isNull()).select(*cols)
+        .repartitionByRange(ranges, *CUSTOMER, "transaction_id")
+        .withColumn("_bucket", F.timestamp_micros(
+            F.unix_micros(ts_lit(NULL_BUCKET)) + F.spark_partition_id().cast("long")))
+    )
+    p = dated.unionByName(undated).select(
+        *cols, "_bucket",
         F.coalesce(F.col("counterparty_id"), F.lit("")).alias("_cp_val"),
         F.col("counterparty_id").isNull().alias("_cp_null"),
     )
@@ -75,6 +87,7 @@ def fraud_features(txns: DataFrame, cps: DataFrame, bucket_unit: str = BUCKET_UN
         .select(
             *cp_keys, "_bucket",
             F.coalesce(F.sum("_n").over(by_cp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_cp_offset"),
+            F.sum("_n").over(Window.partitionBy(*cp_keys)).alias("_cp_total"),
         )
     )
 
@@ -102,7 +115,10 @@ def fraud_features(txns: DataFrame, cps: DataFrame, bucket_unit: str = BUCKET_UN
         (F.col("_total") - lifetime + 1).alias("customer_future_transaction_count"),
         last_date.alias("last_transaction_date"),
         (seconds_between(F.col("transaction_date"), last_date) / 3600.0).alias("hours_since_last_transaction"),
-        (F.col("_cp_offset") + F.col("_cp_in_bucket")).alias("counterparty_transaction_total"),
+        # A dated row counts its counterparty's rows dated up to it (ties included); an undated
+        # row counts the whole group.
+        F.when(F.col("transaction_date").isNull(), F.col("_cp_total"))
+        .otherwise(F.col("_cp_offset") + F.col("_cp_in_bucket")).alias("counterparty_transaction_total"),
         "customer_avg_amount", "customer_stddev_amount",
         ((F.col("amount") > 5000) | (F.col("status") == "failed")).alias("risk_flag"),
     )
