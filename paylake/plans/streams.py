@@ -191,9 +191,32 @@ def run_stream_hourly_velocity(spark: SparkSession, tables_dir: str, more_than:
 
 
 def run_settled_fx_ticks_stream(spark: SparkSession, tables_dir: str, grace: int = 600) -> DataFrame:
-    """Streaming settled ticks, each emitted once after the grace period."""
-    return _append_stream(spark, st.settled_ticks_stream(table_stream(spark, tables_dir, "fx_ticks"), grace),
-                          "settled_fx_ticks")
+    """Streaming settled ticks: each (pair, time) emitted once its grace period has passed, with its
+    latest received version. When the input ends, ticks still inside the grace period are
+    settled in one batch pass, so every (pair, time) appears once."""
+    import datetime as dt
+
+    from paylake.operators.market import settled_ticks
+
+    out = run_dir(spark, "settled_fx_ticks")
+    stream = st.settled_ticks_stream(table_stream(spark, tables_dir, "fx_ticks"), grace)
+    q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    mark = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    # Ticks at or after the final watermark (less a margin) are settled in batch instead.
+    open_from = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) - dt.timedelta(seconds=grace) if mark else None
+    from paylake.sources.tables import Lake
+
+    ticks = Lake(spark, tables_dir).fx_ticks
+    if open_from is not None:
+        ticks = ticks.filter(F.col("tick_ts") >= F.lit(open_from))
+    far_future = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+    save_parquet(settled_ticks(ticks, far_future, 0), f"{out}/final_ticks")
+    emitted = spark.read.parquet(f"{out}/table")
+    if open_from is not None:
+        emitted = emitted.filter(F.col("tick_ts") < F.lit(open_from))
+    return emitted.unionByName(spark.read.parquet(f"{out}/final_ticks"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -234,3 +257,9 @@ SELECT customer_email, customer_kyc_id, date_trunc('hour', transaction_date) AS
   max(amount) AS max_amount, count(DISTINCT counterparty_id) AS unique_counterparties
 FROM payments WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 3
 """
+
+SETTLED_FX_TICKS_STREAM_SQL = """
+SELECT currency_pair, tick_ts, rate, source, received_at FROM fx_ticks
+QUALIFY row_number() OVER (PARTITION BY currency_pair, tick_ts
+  ORDER BY received_at DESC, rate DESC, source DESC) = 1
+"""

@@ -37,6 +37,7 @@ OTHERS = [
     (ps.run_dedup_fx_ticks, ps.DEDUP_FX_TICKS_SQL),
     (ps.run_current_accounts, ps.CURRENT_ACCOUNTS_SQL),
     (ps.run_stream_hourly_velocity, ps.STREAM_HOURLY_VELOCITY_SQL),
+    (ps.run_settled_fx_ticks_stream, ps.SETTLED_FX_TICKS_STREAM_SQL),
 ]
 
 
