@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paylake.llm.common import load, own_name, small_side, stored, text_key
 from paylake.llm.components import components
+from paylake.llm.wordhash import mixed, word_hashes
 
 # Values in a sketch. Two documents at similarity 0.8 share no run of three among
 # so many values with a probability of 0.7 ** 46, less than one in ten million.
@@ -26,26 +27,6 @@ SKETCH = 48
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LETTER = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
-_LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
-_BASE = 0x9E3779B97F4A7C15
-_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _powers(size: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2 ** 64."""
-    if len(_POWERS[0]) < size:
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            factors = np.full(2 * size, base, np.uint64)
-            factors[0] = 1
-            _POWERS[k] = np.cumprod(factors)
-    return _POWERS
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(33)) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ x >> np.uint64(33)) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ x >> np.uint64(33)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -54,13 +35,9 @@ def shingle_set(text: str | None) -> np.ndarray:
     Words lie between ASCII white space; A-Z count as lower case.
     """
     data = np.frombuffer((text or "").encode(), np.uint8)
-    edges = np.flatnonzero(np.diff((~_SPACE[data]).view(np.int8), prepend=0, append=0))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
+    _, _, words = word_hashes(data, _SPACE)
+    if not len(words):
         return np.empty(0, np.int64)
-    power, inverse = _powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTER[data] * power[:len(data)])])
-    words = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     pairs = words[:-1] * np.uint64(3) + words[1:] if len(words) > 1 else words
     return np.unique(mixed(pairs).view(np.int64))
 
