@@ -121,15 +121,16 @@ class WordBpe:
 class WordMemo(dict):
     """What ``make`` gives for each pre-token met so far, at most ``limit`` of them."""
 
-    def __init__(self, bpe: WordBpe, make: Callable[[np.ndarray], object], limit: int = 300_000) -> None:
+    def __init__(self, bpe: WordBpe, make: Callable[[np.ndarray], object], limit: int = 500_000) -> None:
         super().__init__()
         self.bpe, self.make, self.limit = bpe, make, limit
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode those of the words that are new, in batches; forget all others first if there are too many."""
-        new = [w for w in set(words) if w not in self]
+        wanted = set(words)
+        new = [w for w in wanted if w not in self]
         if len(self) + len(new) > self.limit:
-            new = list(set(words))
+            new = list(wanted)
             self.clear()
         for k in range(0, len(new), 20_000):
             part = new[k:k + 20_000]
