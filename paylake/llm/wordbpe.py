@@ -57,7 +57,7 @@ class WordBpe:
         keys = np.array([vocab[a] << 32 | vocab[b] for a, b in pairs], np.int64)
         made = np.array([vocab[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
-        self._keys, self._rank, self._made = keys[order], order, made[order]
+        self._keys, self._rank, self._made = keys[order], np.append(order, len(order)), made[order]
 
     def split(self, text: str | None) -> list[str]:
         """The pre-tokens of a text; a special token's string is one pre-token of its own."""
@@ -94,27 +94,40 @@ class WordBpe:
         symbols = self._inner[data]
         symbols[starts + sizes - 1] = self._last[data[starts + sizes - 1]]
         never = len(self._keys)
-        while len(live):
-            ends = starts + sizes
-            pair = np.append(symbols[:-1] << 32 | symbols[1:], -1)
+
+        def search(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            """Where the pairs stand in the sorted table; ``never`` for those that do not merge."""
+            pair = left << 32 | right
             at = np.minimum(np.searchsorted(self._keys, pair), never - 1)
-            rank = np.where(self._keys[at] == pair, self._rank[at], never)
-            rank[ends - 1] = never
+            return np.where(self._keys[at] == pair, at, never)
+
+        # For each symbol, the place of the pair that it begins.
+        at = np.append(search(symbols[:-1], symbols[1:]), never)
+        at[starts + sizes - 1] = never
+        while len(live):
+            rank = self._rank[at]
             lowest = np.minimum.reduceat(rank, starts)
             over = lowest == never
-            for n, a, b in zip(live[over].tolist(), starts[over].tolist(), ends[over].tolist()):
+            for n, a, b in zip(live[over].tolist(), starts[over].tolist(), (starts + sizes)[over].tolist()):
                 done[n] = symbols[a:b]
             hit = np.flatnonzero((rank == np.repeat(lowest, sizes)) & (rank < never))
             # In a chain of overlapping pairs (aaaa) every second one merges.
-            first = np.diff(hit, prepend=-2) != 1
-            hit = hit[(np.arange(len(hit)) - np.maximum.accumulate(np.where(first, np.arange(len(hit)), 0))) % 2 == 0]
+            nth = np.arange(len(hit))
+            chain = np.maximum.accumulate(np.where(np.diff(hit, prepend=-2) != 1, nth, 0))
+            hit = hit[(nth - chain) % 2 == 0]
             symbols = symbols.copy()
             symbols[hit] = self._made[at[hit]]
             stays = np.repeat(~over, sizes)
             stays[hit + 1] = False
+            place = np.cumsum(stays) - 1
             sizes = np.add.reduceat(stays.astype(np.int64), starts)[~over]
-            live, symbols = live[~over], symbols[stays]
+            live, symbols, at, hit = live[~over], symbols[stays], at[stays], place[hit]
             starts = np.cumsum(sizes) - sizes
+            # Only pairs with a merged symbol are new.
+            new = np.concatenate([hit, hit[hit > 0] - 1])
+            new = new[new < len(symbols) - 1]
+            at[new] = search(symbols[new], symbols[new + 1])
+            at[starts + sizes - 1] = never
         return done
 
 
