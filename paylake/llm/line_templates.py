@@ -19,15 +19,16 @@ FIELD = "<*>"
 
 
 def tokens(line: Column) -> Column:
-    """The tokens of a line; one with a digit is a variable field from the start."""
-    return F.transform(F.split(F.trim(line), r"\s+"), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+    """What lies between the spaces of a line; anything with a digit is a variable field from the start."""
+    return F.transform(F.split(F.trim(line), " "), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
 
 
 def parsed(line: Column) -> Column:
     """Leaf and exact form of a line, as hashes; null for fewer tokens than the tree is deep."""
-    one = lambda t: F.when(F.size(t) >= DEPTH, F.struct(
-        F.xxhash64(F.size(t), *(t[k] for k in range(DEPTH))).alias("leaf"), F.xxhash64(t).alias("form")))
-    return F.transform(F.array(tokens(line)), one)[0]
+    line = F.trim(line)
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    leading = F.regexp_replace(F.substring_index(line, " ", DEPTH), "[^ ]*[0-9][^ ]*", FIELD)
+    return F.when(spaces >= DEPTH - 1, F.struct(F.xxhash64(spaces, leading).alias("leaf"), F.xxhash64(line).alias("form")))
 
 
 def recurring_lines(docs: DataFrame, documents: int = 5, constant: float = 0.7) -> DataFrame:
