@@ -147,7 +147,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 2000, characters: int = 100_000) -> ToxicityModel | None:
+def train_on(docs: DataFrame, labels: DataFrame, per_label: int = 1000, characters: int = 30_000) -> ToxicityModel | None:
     """Fit on at most ``per_label`` documents of each label that are not held out, chosen by a hash of their id.
 
     Longer texts than ``characters`` are not learned from, which bounds what
