@@ -30,9 +30,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for part in text_groups(texts):
-                words = [bpe.split(texts[n]) for n in part]
-                memo.learn(w for each in words for w in each)
-                ids = [np.frombuffer(b"".join(map(memo.__getitem__, each)), np.int32) for each in words]
+                ids = [np.frombuffer(b"".join(each), np.int32) for each in memo.look_up([bpe.split(texts[n]) for n in part])]
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 decoded = [" ".join(map(bpe.tokens.__getitem__, i.tolist())) for i in ids]
                 yield pa.RecordBatch.from_arrays(

@@ -83,11 +83,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for group in text_groups(texts):
-                words = [bpe.split(texts[k]) for k in group]
-                memo.learn(w for each in words for w in each)
                 pieces, at = [held], len(held)
-                for k, each in zip(group, words):
-                    pieces.append(b"".join(map(memo.__getitem__, each)) + end)
+                for k, each in zip(group, memo.look_up([bpe.split(texts[k]) for k in group])):
+                    pieces.append(b"".join(each) + end)
                     at += len(pieces[-1])
                     owners.append((doc_ids[k], at))
                 data = b"".join(pieces)

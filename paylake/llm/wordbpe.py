@@ -138,16 +138,24 @@ class WordMemo(dict):
         super().__init__()
         self.bpe, self.make, self.limit = bpe, make, limit
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode those of the words that are new, in batches; forget all others first if there are too many."""
-        wanted = set(words)
-        new = [w for w in wanted if w not in self]
+    def look_up(self, texts: list[list[str]]) -> list[list]:
+        """The entry of every pre-token of several texts; new ones are encoded together.
+
+        With more than ``limit`` entries all are forgotten first.
+        """
+        found = [[*map(self.get, words)] for words in texts]
+        holes = [n for n, entries in enumerate(found) if None in entries]
+        new = list({w for n in holes for w, entry in zip(texts[n], found[n]) if entry is None})
         if len(self) + len(new) > self.limit:
-            new = list(wanted)
             self.clear()
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            self.update(zip(part, map(self.make, self.bpe.encode(part))))
+        fresh = {}
+        for k in range(0, len(new), 4000):
+            part = new[k:k + 4000]
+            fresh.update(zip(part, map(self.make, self.bpe.encode(part))))
+        self.update(fresh)
+        for n in holes:
+            found[n] = [fresh[w] if entry is None else entry for w, entry in zip(texts[n], found[n])]
+        return found
 
 
 _LOADED: dict[str, WordBpe] = {}
