@@ -254,7 +254,7 @@ def transaction_expiry(ledger: DataFrame, scores: DataFrame, now: dt.datetime,
 
 def erasure_matches(requests: DataFrame, df: DataFrame, email: str, kyc: str) -> DataFrame:
     """Rows of ``df`` that belong to a request (normalised email and KYC id; nulls never match)."""
-    req = requests.select("email", "kyc_id", norm("email").alias("_re"), norm("kyc_id").alias("_rk"))
+    req = requests.select("email", "kyc_id", norm("email").alias("_re"), norm("kyc_id").alias("_rk")).distinct()
     rows = df.select(norm(email).alias("_de"), norm(kyc).alias("_dk"))
     return req.join(rows, (req["_re"] == rows["_de"]) & (req["_rk"] == rows["_dk"]))
 

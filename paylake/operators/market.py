@@ -15,7 +15,7 @@ from paylake.functions.timeutil import parse_ts, ts_lit, utc_midnight
 from paylake.operators.common import latest_per_key
 from paylake.sources.schemas import FX_COLUMNS
 
-PAIR_PATTERN = "^[A-Z]{6}$"
+PAIR_PATTERN = r"^[A-Z]{6}\z"
 
 
 def first_ticks(ticks: DataFrame) -> DataFrame:

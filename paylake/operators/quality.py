@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from paylake.functions.bands import risk_band
 from paylake.functions.timeutil import ts_lit
 
-FOUR_DIGITS = "^[0-9]{4}$"
-SIX_CAPITALS = "^[A-Z]{6}$"
+# \z, unlike $, does not accept a line break at the end.
+FOUR_DIGITS = r"^[0-9]{4}\z"
+SIX_CAPITALS = r"^[A-Z]{6}\z"
 
 
 def ledger_rules() -> dict[str, Column]:

@@ -19,8 +19,8 @@ CUSTOMER = ["customer_email", "customer_kyc_id"]
 MONEY_SUM = "decimal(25,2)"
 # Bucket width for the two-level running counts of fraud_features.
 BUCKET_UNIT = "hour"
-# Bucket label for rows without a date; it sorts after every real bucket.
-NULL_BUCKET = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+# Characters of a transaction id that rows without a date are grouped by.
+ID_START = 12
 
 
 def _with_counterparty(df: DataFrame, cps: DataFrame, with_type: bool = False) -> DataFrame:
@@ -36,25 +36,17 @@ def fraud_features(txns: DataFrame, cps: DataFrame, bucket_unit: str = BUCKET_UN
     Running counts are computed in two levels so a customer or counterparty that
     holds a large share of all rows never lands in one task: rows are windowed
     within (key, hour bucket) partitions, and each bucket's offset is a prefix sum
-    over the small per-bucket count table. Undated rows follow every dated bucket, split into
-    transaction-id ranges by range partitioning.
+    over the small per-bucket count table. Undated rows follow every dated bucket, split by
+    the first characters of their transaction id.
     ``bucket_unit`` ('day', 'hour', 'minute') trades window-partition size against
     the size of the per-bucket table.
     """
     cols = ["transaction_id", *CUSTOMER, "counterparty_id", "amount", "status", "transaction_date"]
-    dated = txns.filter(F.col("transaction_date").isNotNull()).select(
-        *cols, F.date_trunc(bucket_unit, "transaction_date").alias("_bucket"))
-    # Undated rows sort last, by transaction id. They are range-partitioned on (customer, id), so
-    # one customer's undated rows are split into id ranges; range i becomes a bucket placed after
-    # every dated bucket, in range order.
-    ranges = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    undated = (
-        txns.filter(F.col("transaction_date").isNull()).select(*cols)
-        .repartitionByRange(ranges, *CUSTOMER, "transaction_id")
-        .withColumn("_bucket", F.timestamp_micros(
-            F.unix_micros(ts_lit(NULL_BUCKET)) + F.spark_partition_id().cast("long")))
-    )
-    p = dated.unionByName(undated).select(
+    # Undated rows sort last, by transaction id. The start of the id is their bucket: it follows
+    # the order of ids and depends on the row alone, and it comes after every date.
+    start = F.concat(F.lit("~"), F.coalesce(F.substring("transaction_id", 1, ID_START), F.lit("")))
+    bucketed = txns.select(*cols, F.coalesce(F.date_trunc(bucket_unit, "transaction_date").cast("string"), start).alias("_bucket"))
+    p = bucketed.select(
         *cols, "_bucket",
         F.coalesce(F.col("counterparty_id"), F.lit("")).alias("_cp_val"),
         F.col("counterparty_id").isNull().alias("_cp_null"),

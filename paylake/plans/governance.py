@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.functions.text import sql_norm
 from paylake.functions.timeutil import sql_ts
 from paylake.operators import governance as gov
 from paylake.plans import defaults as d
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
 from paylake.sources.sinks import save_parquet
-from paylake.sources.tables import Lake
+from paylake.sources.tables import Lake, read_table
 
 NOW = d.NOW
 LAKE_TABLES = {
@@ -111,6 +112,28 @@ def erase(spark: SparkSession, tables_dir: str, requests: DataFrame, out_dir: st
     return spark.read.parquet(f"{out}/erasure_log").drop("requested_at")
 
 
+def run_erase_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase everyone who asked for it in the table of erasure requests."""
+    return erase(spark, tables_dir, read_table(spark, tables_dir, "erasure_requests").select("email", "kyc_id"))
+
+
+_NORMAL = {c: sql_norm(c) for c in ("email", "kyc_id", "t.customer_email", "t.customer_kyc_id")}
+
+
+def _deleted(table: str) -> str:
+    return (f"(SELECT count(*) FROM {table} t WHERE {_NORMAL['t.customer_email']} = n.ne "
+            f"AND {_NORMAL['t.customer_kyc_id']} = n.nk)")
+
+
+ERASE_SUBJECTS_SQL = f"""
+WITH n AS (SELECT DISTINCT email, kyc_id, {_NORMAL['email']} AS ne, {_NORMAL['kyc_id']} AS nk FROM erasure_requests)
+SELECT email, kyc_id, {_deleted('payments')} AS payments_deleted,
+  {_deleted('risk_profiles')} AS risk_profiles_deleted,
+  {_deleted('account_updates')} AS account_changes_deleted
+FROM n
+"""
+
+
 def run_audit_report(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END) -> DataFrame:
     """Who queried which table in a period, with denials, volumes and PII use."""
     return gov.audit_report(Lake(spark, tables_dir).ops_log, start, end)

@@ -112,40 +112,47 @@ def _committed(spark: SparkSession, manifest_path: str) -> bool:
         return False
 
 
-# A micro-batch up to this many rows is written with one file per partition value, spread over
-# the cluster's tasks; larger batches are rebalanced by adaptive execution.
-SMALL_BATCH_ROWS = 1_000_000
+# Offsets whose rows one task writes to a layout folder.
+OFFSETS_PER_FILE = 1_000_000
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str], rows: int | None = None) -> None:
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     """Write one micro-batch's own folder (replacing what an interrupted attempt of the same
     batch left).
 
-    Partitioned layout: a small batch is hash-partitioned on the layout columns into the
-    default parallelism, so every partition value gets one file and values are written in
-    parallel (a replay touching thousands of hours is not funnelled through one task); a large
-    batch is rebalanced, so adaptive execution sizes files and splits a hot value.
+    With layout columns, rows are dealt out by their values and by ranges of offsets: few rows
+    make one file per value, and a value with many rows is split over tasks.
     """
-    if partitions and rows is not None and rows <= SMALL_BATCH_ROWS:
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partitions)
-    elif partitions:
-        df = df.hint("rebalance", *partitions)
     w = df.write.mode("overwrite")
     if partitions:
-        w = w.partitionBy(*partitions)
+        dealt = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partitions, F.floor(F.col("kafka_offset") / OFFSETS_PER_FILE))
+        w = dealt.write.mode("overwrite").partitionBy(*partitions)
     w.parquet(path)
 
 
+def first_deliveries(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier batch brought, each once, however late they are.
+
+    ``seen_path`` holds the offsets of every batch. Only those from the batch's smallest offset
+    on are read, which are few unless messages are delivered again.
+    """
+    key = ["kafka_partition", "kafka_offset"]
+    fresh = batch.dropDuplicates(key)
+    try:
+        seen = batch.sparkSession.read.parquet(seen_path)
+    except AnalysisException:
+        return fresh
+    least = batch.agg(F.min("kafka_offset")).first()[0]
+    return fresh.join(seen.filter((F.col("batch") < batch_id) & (F.col("kafka_offset") >= least)).select(*key), key, "left_anti")
+
+
 def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root: str, checkpoint: str,
-                trigger: str | None = None, available_now: bool = False, dedup_delay: str = "1 hour",
+                trigger: str | None = None, available_now: bool = False,
                 schema_version: str = "2.1"):
     """Start the ingest query of one feed and return the StreamingQuery."""
     spec_targets = TARGETS[topic]
-    stream = (
-        envelopes.filter(F.col("topic") == topic)
-        .withWatermark("broker_ts", dedup_delay)
-        .dropDuplicatesWithinWatermark(feeds.ENVELOPE_KEY)
-    )
+    stream = envelopes.filter(F.col("topic") == topic)
+    seen_path = f"{out_root}/offsets/topic={topic}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         manifest_path = f"{out_root}/manifests/topic={topic}/batch={batch_id}"
@@ -154,19 +161,19 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
         batch.persist()
         try:
             if batch.isEmpty():
-                return  # no-data batches (watermark advances) write nothing
-            decoded = feeds.decode(batch, topic).withColumn("ingest_timestamp", F.current_timestamp())
+                return
+            decoded = feeds.decode(first_deliveries(batch, seen_path, batch_id), topic).withColumn("ingest_timestamp", F.current_timestamp())
             decoded.persist()
             valid = decoded.filter(F.col("_reason").isNull())
             for name, source in DERIVED.get(topic, {}).items():
                 valid = valid.withColumn(name, F.col(source))
-            rows = valid.count()
             for t in spec_targets:
                 out = valid.select(*t.columns, *[fn().alias(name) for name, fn in t.partitions.items()])
-                _write_batch(out, f"{out_root}/{t.name}/batch={batch_id}", list(t.partitions), rows)
+                _write_batch(out, f"{out_root}/{t.name}/topic={topic}/batch={batch_id}", list(t.partitions))
             dead = decoded.filter(F.col("_reason").isNotNull()).select(
                 "topic", "kafka_partition", "kafka_offset", "payload", F.col("_reason").alias("reason"), "broker_ts")
             _write_batch(dead, f"{out_root}/dead_letters/topic={topic}/batch={batch_id}", [])
+            _write_batch(decoded.select("kafka_partition", "kafka_offset"), f"{seen_path}/batch={batch_id}", [])
             first = spec_targets[0]
             # The manifest is written last; its presence marks the batch as committed.
             _write_batch(manifest_rows(valid.select(*first.columns), topic, batch_id, schema_version),
@@ -184,8 +191,8 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
 
 
 def read_target(spark: SparkSession, out_root: str, table: str, columns) -> DataFrame:
-    """A table written by ingest, without the batch and layout folders' columns."""
-    return spark.read.parquet(f"{out_root}/{table}").select(*columns)
+    """A table written by ingest, without the batch and layout folders' columns. Two feeds may fill one table."""
+    return spark.read.option("mergeSchema", True).parquet(f"{out_root}/{table}").select(*columns)
 
 
 def read_manifests(spark: SparkSession, out_root: str, topic: str) -> DataFrame:

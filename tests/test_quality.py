@@ -113,3 +113,12 @@ def test_exact_percentiles_equal_brute_force(spark, accuracy):
         n = len(xs)
         want = tuple(xs[-(-p * n // 100) - 1] for p in (50, 95, 99))
         assert got[key] == (n, *want)
+
+
+def test_patterns_reject_a_trailing_line_break(spark):
+    from paylake.operators import market, quality
+
+    row = spark.sql("SELECT '5411' AS code, '5411\\n' AS code_break, 'EURUSD' AS pair, 'EURUSD\\n' AS pair_break")
+    got = row.select(row.code.rlike(quality.FOUR_DIGITS), row.code_break.rlike(quality.FOUR_DIGITS),
+                     row.pair.rlike(market.PAIR_PATTERN), row.pair_break.rlike(market.PAIR_PATTERN)).first()
+    assert tuple(got) == (True, False, True, False)

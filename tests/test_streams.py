@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.plans import streams as ps
 from paylake.sources import feeds
@@ -73,3 +74,22 @@ def test_batch_manifest_counts_written_rows(spark, tables_dir):
     for r in valid:
         by_part.setdefault(r[0], []).append(r[1])
     assert {r[1]: (r[2], r[3]) for r in manifest} == {p: (min(o), max(o)) for p, o in by_part.items()}
+
+
+def test_ingest_keeps_late_partitions_and_shares_a_root(spark, odd_dir, tmp_path):
+    """A partition three hours behind arrives after a restart; repeated messages add nothing."""
+    source, out = str(tmp_path / "in"), str(tmp_path / "lake")
+    messages = spark.read.parquet(f"{odd_dir}/feed_messages.parquet").filter("topic IN ('risk-scores-raw', 'kyc-verdicts-raw')")
+    late = messages.withColumn("kafka_partition", messages.kafka_partition + 100).withColumn("broker_ts", messages.broker_ts - F.expr("INTERVAL 3 HOURS"))
+
+    def run() -> int:
+        for topic in ("risk-scores-raw", "kyc-verdicts-raw"):
+            stream = ing.read_feed_stream(spark, source)
+            ing.ingest_feed(spark, stream, topic, out, f"{out}/checkpoints/{topic}", available_now=True).awaitTermination()
+        return ing.read_target(spark, out, "kyc_verdicts", ["kafka_partition", "kafka_offset"]).count()
+
+    messages.write.parquet(source)
+    want = sum(feeds.valid_messages(messages, t).dropDuplicates(["kafka_partition", "kafka_offset"]).count() for t in ("risk-scores-raw", "kyc-verdicts-raw"))
+    assert run() == want > 0
+    late.unionByName(messages).write.mode("append").parquet(source)
+    assert run() == 2 * want

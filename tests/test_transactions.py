@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from paylake.operators.transactions import fraud_features
 from paylake.plans import transactions as p
 from tests.oracle import assert_same
 
@@ -80,3 +83,14 @@ def test_fraud_features_hot_customer_with_many_undated_rows(spark):
             cp_total = len(same_cp) if r[6] is None else sum(1 for x in same_cp if x[6] is not None and x[6] <= r[6])
             want.append((r[0], r[1], r[6], pos, len(mine) - pos + 1, mine[pos - 2][6] if pos > 1 else None, cp_total))
     assert Counter(want) == got
+
+
+def test_many_undated_payments_get_every_position_once(spark):
+    columns = ["transaction_id", "customer_email", "customer_kyc_id", "counterparty_id", "amount", "status", "transaction_date"]
+    txns = spark.range(60_000).selectExpr(
+        "concat('TXN', lpad(cast(id AS STRING), 13, '0')) AS transaction_id", "concat('c', id % 5) AS customer_email", "'k' AS customer_kyc_id",
+        "cast(NULL AS STRING) AS counterparty_id", "cast(1 AS DECIMAL(15,2)) AS amount", "'executed' AS status", "cast(NULL AS TIMESTAMP) AS transaction_date")
+    cps = spark.createDataFrame([], "counterparty_id string, counterparty_name string, counterparty_type string")
+    got = fraud_features(txns.select(*columns).repartition(7), cps).groupBy("customer_email").agg(
+        F.countDistinct("customer_transaction_lifetime_count"), F.max("customer_transaction_lifetime_count")).collect()
+    assert [tuple(r)[1:] for r in got] == [(12_000, 12_000)] * 5
