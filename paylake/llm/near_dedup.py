@@ -2,8 +2,9 @@
 
 One hash function orders all shingles, and a document keeps its smallest ones
 (a bottom-k sketch). Runs of three neighbouring values in a sketch key inverted
-lists. Documents in a list are compared by their sketches, and what looks
-similar by their full sets. Equal sets take part once.
+lists. Documents in a list are compared by parity bits of their sets, which
+never rule a similar pair out, then by their sketches, and what still looks
+similar by the full sets. Equal sets take part once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from paylake.llm.wordhash import mixed, word_hashes
 # so many values with a probability of 0.7 ** 46, less than one in ten million.
 # Smaller sets are kept whole, and there such a run must exist.
 SKETCH = 48
+# Bits that tell whether an even or odd number of a set's shingles falls on each.
+PARITY_BITS = 1024
+# The longest list whose documents are compared in one go; longer ones are cut into blocks.
+BLOCK = 2048
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,20 +47,37 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed(pairs).view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).tobytes()
+
+
+def parities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+
+
+def may_be_similar(percent: int, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether pairs with the parity bits ``x, y`` and these sizes together can have the similarity.
+
+    Two sets differ in at least as many shingles as parity bits, so this errs on one side only.
+    """
+    return (100 + percent) * np.bitwise_count(x ^ y).sum(1, dtype=np.int64) <= (100 - percent) * sizes
+
+
 def _batch(names: str, *columns: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
 def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the size, a digest and the sketch of the shingle set to rows that end with the text."""
+    """Add the size, a digest, the sketch and the parity bits of the shingle set to rows that end with the text."""
     for batch in batches:
-        sizes, digests, sketches = [], [], []
+        sizes, digests, sketches, bits = [], [], [], []
         for text in batch.column(3):
             s = shingle_set(text.as_py())
             sizes.append(len(s))
             digests.append(hashlib.blake2b(s, digest_size=16).digest() if len(s) else None)
             sketches.append(s[:SKETCH].tobytes())
-        yield _batch("doc_id a b n digest sketch", *batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()))
+            bits.append(parity(s) if len(s) else None)
+        yield _batch("doc_id a b n digest sketch parity", *batch.columns[:3], pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, sketches, bits)))
 
 
 def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,34 +114,80 @@ def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
-def candidates(window: int):
-    """Pairs from rows ``key, near, node, n, root`` sorted by key and near.
+def candidates(window: int, percent: int):
+    """Pairs from rows ``key, near, node, n, root, parity`` sorted by key and near.
 
     Each row is paired with so many rows before it and with the first one of its
-    list, unless their sizes rule the similarity out or they are connected.
+    list, unless the similarity is ruled out or they are connected.
     """
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: np.ndarray | None = None
+        tail: tuple[np.ndarray, np.ndarray] | None = None
         for batch in batches:
             rows = np.stack([batch.column(k).to_numpy() for k in (0, 2, 3, 4)])
-            rows = rows if tail is None else np.concatenate([tail, rows], 1)
+            bits = parities(batch.column(5))
+            if tail is not None:
+                rows, bits = np.concatenate([tail[0], rows], 1), np.concatenate([tail[1], bits])
             key = rows[0]
             head = np.maximum.accumulate(np.where(np.concatenate([[True], key[1:] != key[:-1]]), np.arange(len(key)), 0))
             at = np.arange(len(key))
             left = np.concatenate([head, *(np.maximum(at - k, head) for k in range(1, window + 1))])
             right = np.tile(at, window + 1)
             (a, n, r), (b, m, s) = rows[1:, left], rows[1:, right]
-            fits = (r != s) & (10 * np.minimum(n, m) >= 8 * np.maximum(n, m))
+            fits = np.flatnonzero((r != s) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m)))
+            fits = fits[may_be_similar(percent, bits[left[fits]], bits[right[fits]], (n + m)[fits])]
             pairs = np.unique(np.stack([np.minimum(a, b)[fits], np.maximum(a, b)[fits]]), axis=1)
             yield _batch("a b", pairs[0], pairs[1])
             # The next batch may go on with the last list: keep its first row and the nearest ones.
             last = head[-1]
-            tail = rows[:, np.unique(np.concatenate([[last], np.arange(max(last, len(key) - window), len(key))]))]
+            rest = np.unique(np.concatenate([[last], np.arange(max(last, len(key) - window), len(key))]))
+            tail = rows[:, rest], bits[rest]
 
     return paired
 
 
+def block_pairs(percent: int):
+    """Pairs from rows ``node, n, root, side, parity`` of one block, or of two blocks of a list, which are then only compared with each other."""
+
+    def paired(rows: pa.Table) -> pa.Table:
+        node, n, root, side = (rows.column(name).to_numpy() for name in ("node", "n", "root", "side"))
+        bits, one_block = parities(rows.column("parity")), side.min() == side.max()
+        found = [np.empty((2, 0), np.int64)]
+        for k in range(0, len(node), 256):
+            part = slice(k, k + 256)
+            m = n[part, None]
+            fits = (root[part, None] != root) & (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+            fits &= node[part, None] < node if one_block else side[part, None] < side
+            a, b = np.nonzero(fits)
+            a += k
+            for at in range(0, len(a), 50_000):
+                x, y = a[at:at + 50_000], b[at:at + 50_000]
+                similar = may_be_similar(percent, bits[x], bits[y], n[x] + n[y])
+                found.append(np.sort(np.stack([node[x[similar]], node[y[similar]]]), axis=0))
+        return pa.table(dict(zip("ab", np.concatenate(found, 1))))
+
+    return paired
+
+
+def whole_lists(members: DataFrame, percent: int, short: int = 9) -> DataFrame:
+    """Every pair ``a, b`` of a list, of rows ``key, near, node, n, root, parity``, that is not connected and may be similar.
+
+    Of lists with the same documents one is compared. Lists of more than
+    ``short`` documents are compared apart, in blocks of a bounded size.
+    """
+    lists = (members.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"),
+                                        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("documents"))
+             .filter("least < most").groupBy("size", "documents").agg(F.min("key").alias("key")).select("key", "size"))
+    open_lists = stored(members.join(lists, "key"), "near_open_lists")
+    few = (open_lists.filter(F.col("size") <= short).select(*members.columns).repartition("key").sortWithinPartitions("key", "near", "node")
+           .mapInArrow(candidates(short - 1, percent), "a long, b long"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    many = (open_lists.filter(F.col("size") > short).withColumn("side", F.pmod(F.xxhash64("node"), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+            .groupBy("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    return few.unionByName(many.applyInArrow(block_pairs(percent), "a long, b long"))
+
+
 def promising(similarity: float):
     """Keep pairs ``a, b, sketch_a, sketch_b`` whose joint sketch allows the similarity, four standard errors off at most."""
 
@@ -159,7 +227,7 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch("node set", part.column(0), pa.array((shingle_set(t.as_py()).tobytes() for t in part.column(1)), pa.binary()))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, windows: tuple[int, ...] = (1, 8)) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, a, b, n_shingles, component_id`` for every row of ``docs`` (columns doc_id and text).
 
     ``a, b`` are the text's 128-bit key. ``component_id`` is the smallest doc_id
@@ -168,15 +236,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, windows: tuple[int, ...]
     doc_id takes part in links and gets its component's id, null if there is no
     other.
 
-    Lists are compared in rounds. The first links most of a group of copies by
-    neighbours; a later one, with the next of ``windows``, only compares what is
-    not connected yet, so the pairs do not grow with the square of a group.
+    Lists are compared twice. The first time links most of a group of copies by
+    neighbours; the second compares all documents of a list that are not
+    connected yet, so the pairs do not grow with the square of a group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("key"), "text").select("doc_id", "key.a", "key.b", "text")
-    read = stored(texts.mapInArrow(sketched, "doc_id long, a long, b long, n long, digest binary, sketch binary"), "near_sketches")
+    read = stored(texts.mapInArrow(sketched, "doc_id long, a long, b long, n long, digest binary, sketch binary, parity binary"), "near_sketches")
     sets = stored(read.filter("n > 0").groupBy("digest")
-                  .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("a", "b")).alias("key"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
-                  .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "key", "n", "sketch"), "near_sets")
+                  .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("a", "b")).alias("key"), F.max("n").alias("n"), F.max("sketch").alias("sketch"), F.max("parity").alias("parity"))
+                  .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "key", "n", "sketch", "parity"), "near_sets")
     rows = "key long, near long, node long, n long"
     order = ["key", "near", "node"]
     lists = stored(sets.filter("n > 3").select("node", "n", "sketch").mapInArrow(listed, rows)
@@ -191,18 +259,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, windows: tuple[int, ...]
         side = lambda end: table.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"{column}_a", f"{column}_b")
 
-    tested = links = roots = None
-    for window in windows:
-        members = lists.withColumn("root", F.col("node")) if roots is None else (
-            lists.join(roots, "node", "left").select("key", "near", "node", "n", F.coalesce("root", "node").alias("root")))
-        pairs = (members.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .mapInArrow(candidates(window), "a long, b long").distinct())
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "near_pairs")
+    def linked(pairs: DataFrame) -> DataFrame:
         similar = stored(with_both(pairs, sets, "sketch").mapInArrow(promising(percent / 100), "a long, b long"), "near_similar")
-        new = stored(with_both(similar, full, "set").mapInArrow(confirmed(percent), "a long, b long"), "near_links")
-        links = new if links is None else links.unionByName(new)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        roots = components(links)
+        return stored(with_both(similar, full, "set").mapInArrow(confirmed(percent), "a long, b long"), "near_links")
+
+    bits = sets.select("node", "parity")
+    neighbours = stored(lists.join(bits, "node").select("key", "near", "node", "n", F.col("node").alias("root"), "parity")
+                        .repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(candidates(1, percent), "a long, b long").distinct(), "near_pairs")
+    links = linked(neighbours)
+    members = lists.join(bits.join(components(links), "node", "left"), "node").select("key", "near", "node", "n", F.coalesce("root", "node").alias("root"), "parity")
+    others = stored(whole_lists(members, percent).distinct().join(neighbours, ["a", "b"], "left_anti"), "near_pairs")
+    roots = components(links.unionByName(linked(others)))
 
     named = sets.join(roots, "node", "left").select("digest", "doc_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -145,13 +145,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 409
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 7])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng, texts = random.Random(4), [*ODD, *ODD, "a b c d e", "a b c d e f"]
     for n in range(12):
         base = prose(n, 40 + 30 * n)
         for k in range(12):
             copy = [w if rng.random() > 0.012 * k else "edit" + str(rng.random()) for w in base]
             texts.append(" ".join(copy))
+    # A long passage that many texts share, a few of which are similar as a whole.
+    passage = prose(500, 60)
+    for n in range(60):
+        texts.append(" ".join([*passage, *prose(600 + n % 45, 25), *prose(700 + n, 3)]))
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
