@@ -153,7 +153,10 @@ def account_velocity(changes: DataFrame, ledger: DataFrame, now: dt.datetime) ->
 
 
 def restate_balances(changes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Apply ADJUSTMENT transactions booked after each account's current version."""
+    """Apply ADJUSTMENT transactions booked after each account's current version.
+
+    ``last_applied`` is the latest booking in the new balance.
+    """
     from paylake.operators.lake import current_ledger
 
     adj = current_ledger(ledger).filter(
@@ -166,21 +169,26 @@ def restate_balances(changes: DataFrame, ledger: DataFrame) -> DataFrame:
             F.first(acc["balance"]).alias("balance_before"),
             F.sum(adj["amount"]).alias("adjustment_total"),
             F.count(F.lit(1)).alias("adjustment_count"),
+            F.max(adj["booking_timestamp"]).alias("last_applied"),
         )
         .select(
             "account_id", "balance_before", "adjustment_total", "adjustment_count",
-            (F.col("balance_before") + F.col("adjustment_total")).alias("balance_after"),
+            (F.col("balance_before") + F.col("adjustment_total")).alias("balance_after"), "last_applied",
         )
     )
 
 
 def restated_versions(changes: DataFrame, restated: DataFrame, batch_id: int, committed_at: dt.datetime) -> DataFrame:
-    """New change rows (op 'U') carrying restated balances, to append as a new commit."""
+    """New change rows (op 'U') carrying restated balances, to append as a new commit.
+
+    A version is dated no earlier than the last booking in it, so that the next
+    restatement does not apply that booking again.
+    """
     cur = current_accounts(changes)
     return (
-        cur.join(restated.select("account_id", "balance_after"), "account_id")
+        cur.join(restated.select("account_id", "balance_after", "last_applied"), "account_id")
         .withColumn("balance", F.col("balance_after"))
-        .withColumn("last_updated", ts_lit(committed_at))
+        .withColumn("last_updated", F.greatest(ts_lit(committed_at), "last_applied"))
         .withColumn("_batch_id", F.lit(batch_id).cast("long"))
         .withColumn("_committed_at", ts_lit(committed_at))
         .withColumn("_op", F.lit("U"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake.functions.bands import risk_band
+from paylake.functions.text import norm
 from paylake.functions.timeutil import ts_lit
 
 # \z, unlike $, does not accept a line break at the end.
@@ -68,6 +69,20 @@ def fx_rules(now: dt.datetime) -> dict[str, Column]:
     }
 
 
+def kyc_rules() -> dict[str, Column]:
+    return {
+        "approved_date_before_expiry": F.col("approved_at") < F.col("expires_at"),
+        "approved_status_has_date": ~F.col("kyc_status").eqNullSafe(F.lit("APPROVED")) | F.col("approved_at").isNotNull(),
+    }
+
+
+def bond_rules(now: dt.datetime) -> dict[str, Column]:
+    return {
+        "yield_in_range": (F.col("yield") > -1) & (F.col("yield") < 100),
+        "recent_timestamp": F.abs(F.unix_micros("price_ts") - F.unix_micros(ts_lit(now))) < F.lit(300_000_000),
+    }
+
+
 def _fails(rule: Column) -> Column:
     return F.coalesce(~rule, F.lit(False))
 
@@ -105,6 +120,13 @@ def check_schema(ledger: DataFrame, required: Sequence[str], enums: dict[str, Se
     return counts.unionByName(dup)
 
 
+def _allowed_step(to_status: str, allowed: Sequence[tuple[str, str]]) -> Column:
+    ok = F.lit(False)
+    for a, b in allowed:
+        ok = ok | ((F.col("from_status") == a) & (F.col(to_status) == b))
+    return ok
+
+
 def invalid_transitions(ledger: DataFrame, allowed: Sequence[tuple[str, str]]) -> DataFrame:
     """Status changes between consecutive rows of a transaction (by ingest time) not in ``allowed``.
 
@@ -115,13 +137,19 @@ def invalid_transitions(ledger: DataFrame, allowed: Sequence[tuple[str, str]]) -
     w = Window.partitionBy("transaction_id").orderBy("ingest_timestamp")
     steps = versions.withColumn("from_status", F.lag("status").over(w)).filter(
         F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("status")))
-    ok = F.lit(False)
-    for a, b in allowed:
-        ok = ok | ((F.col("from_status") == a) & (F.col("status") == b))
-    return steps.filter(~ok).select(
+    return steps.filter(~_allowed_step("status", allowed)).select(
         "transaction_id", "from_status", F.col("status").alias("to_status"), F.col("ingest_timestamp").alias("at"))
 
 
+def kyc_invalid_transitions(events: DataFrame, allowed: Sequence[tuple[str, str]]) -> DataFrame:
+    """Changes of a customer's KYC status that are not in ``allowed``; case and padding of email and KYC id do not matter."""
+    named = events.select("event_id", *[norm(c).alias(c) for c in ("customer_email", "customer_kyc_id")], "kyc_status", "changed_at")
+    w = Window.partitionBy("customer_email", "customer_kyc_id").orderBy("changed_at", "event_id")
+    steps = named.withColumn("from_status", F.lag("kyc_status").over(w)).filter(F.col("from_status") != F.col("kyc_status"))
+    return steps.filter(~_allowed_step("kyc_status", allowed)).select(
+        "event_id", "customer_email", "customer_kyc_id", "from_status", F.col("kyc_status").alias("to_status"), "changed_at")
+
+
 def failure_breakdown(ops: DataFrame, now: dt.datetime) -> DataFrame:
     """Last hour's check failures per rule and each rule's share of all failures."""
     checks = ops.filter(
@@ -136,6 +164,8 @@ def failure_breakdown(ops: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 TRANSITIONS_ALLOWED = (("PENDING", "CLEARED"), ("PENDING", "REVERSED"))
+KYC_TRANSITIONS_ALLOWED = (("NOT_STARTED", "IN_PROGRESS"), ("IN_PROGRESS", "VERIFIED"), ("IN_PROGRESS", "REJECTED"),
+                           ("VERIFIED", "EXPIRED"))
 LEDGER_REQUIRED = ("transaction_id", "account_id", "account_holder_name", "amount", "currency", "merchant_id",
                    "booking_timestamp", "transaction_type", "status")
 LEDGER_ENUMS = {"transaction_type": ("PAYMENT", "REVERSAL", "ADJUSTMENT"),

@@ -62,7 +62,8 @@ def run_approval_sla(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame
 def run_compliance_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention and unmasked-PII violations of the lake's column inventory."""
     lake = Lake(spark, tables_dir)
-    tables = {name: getattr(lake, t) for name, t in LAKE_TABLES.items()}
+    # The stored columns, not the declared ones: a column nobody declared must show up.
+    tables = {name: spark.read.parquet(lake.path(t)) for name, t in LAKE_TABLES.items()}
     return gov.compliance_violations(gov.column_inventory(spark, tables))
 
 

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylake.functions.text import sql_norm
 from paylake.functions.timeutil import latest_instant, sql_ts
 from paylake.operators import quality as q
 from paylake.operators import slo
 from paylake.plans import defaults as d
+from paylake.plans import streams
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
 from paylake.sources.sinks import save_parquet
@@ -66,6 +68,23 @@ def run_fx_rule_checks(spark: SparkSession, tables_dir: str, now=NOW, write_fail
     return _checked(spark, "fx_rates", Lake(spark, tables_dir).fx_ticks, q.fx_rules(now), out)
 
 
+def run_kyc_rule_checks(spark: SparkSession, tables_dir: str, write_failures: bool = True) -> DataFrame:
+    """Rules of the ingested KYC verdicts: pass/fail counts; failing rows written."""
+    out = run_dir(spark, "kyc_rules") if write_failures else None
+    return _checked(spark, "kyc_verdicts", streams.run_ingest_kyc_verdicts(spark, tables_dir), q.kyc_rules(), out)
+
+
+def run_bond_rule_checks(spark: SparkSession, tables_dir: str, now=NOW, write_failures: bool = True) -> DataFrame:
+    """Rules of the ingested bond prices: pass/fail counts; failing rows written."""
+    out = run_dir(spark, "bond_rules") if write_failures else None
+    return _checked(spark, "bond_prices", streams.run_ingest_bond_prices(spark, tables_dir), q.bond_rules(now), out)
+
+
+def run_kyc_invalid_transitions(spark: SparkSession, tables_dir: str, allowed=q.KYC_TRANSITIONS_ALLOWED) -> DataFrame:
+    """KYC status changes that break the verification lifecycle."""
+    return q.kyc_invalid_transitions(Lake(spark, tables_dir).kyc_events, allowed)
+
+
 def run_quality_run(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
     """Every table's rules in one job: failing rows per table, one check record per rule appended to
     the run's ops log, and pass/fail counts per table and rule."""
@@ -198,7 +217,17 @@ FX_RULES_SQL = {
     "fresh": f"tick_ts >= {_NOW} - INTERVAL 300 SECOND",
     "pair_six_capitals": "regexp_full_match(currency_pair, '[A-Z]{6}')",
 }
+KYC_RULES_SQL = {
+    "approved_date_before_expiry": "approved_at < expires_at",
+    "approved_status_has_date": "kyc_status IS DISTINCT FROM 'APPROVED' OR approved_at IS NOT NULL",
+}
+BOND_RULES_SQL = {
+    "yield_in_range": "yield > -1 AND yield < 100",
+    "recent_timestamp": f"abs(epoch_us(price_ts) - epoch_us({_NOW})) < 300000000",
+}
 
+KYC_RULE_CHECKS_SQL = _rule_sql(f"({streams.INGEST_KYC_VERDICTS_SQL})", KYC_RULES_SQL)
+BOND_RULE_CHECKS_SQL = _rule_sql(f"({streams.INGEST_BOND_PRICES_SQL})", BOND_RULES_SQL)
 LEDGER_RULE_CHECKS_SQL = _rule_sql("ledger_txns", LEDGER_RULES_SQL)
 ACCOUNT_RULE_CHECKS_SQL = _rule_sql("account_updates", ACCOUNT_RULES_SQL)
 SCORE_RULE_CHECKS_SQL = _rule_sql("fraud_scores", SCORE_RULES_SQL)
@@ -227,6 +256,15 @@ WHERE from_status IS NOT NULL AND from_status IS DISTINCT FROM status
   AND NOT ((from_status = 'PENDING' AND status = 'CLEARED') OR (from_status = 'PENDING' AND status = 'REVERSED'))
 """
 
+KYC_INVALID_TRANSITIONS_SQL = f"""
+WITH e AS (SELECT event_id, {sql_norm('customer_email')} AS customer_email, {sql_norm('customer_kyc_id')} AS customer_kyc_id,
+  kyc_status, changed_at FROM kyc_events),
+s AS (SELECT *, lag(kyc_status) OVER (PARTITION BY customer_email, customer_kyc_id ORDER BY changed_at, event_id) AS from_status FROM e)
+SELECT event_id, customer_email, customer_kyc_id, from_status, kyc_status AS to_status, changed_at FROM s
+WHERE from_status <> kyc_status AND (from_status, kyc_status) NOT IN (('NOT_STARTED', 'IN_PROGRESS'),
+  ('IN_PROGRESS', 'VERIFIED'), ('IN_PROGRESS', 'REJECTED'), ('VERIFIED', 'EXPIRED'))
+"""
+
 FAILURE_BREAKDOWN_SQL = f"""
 WITH r AS (SELECT rule_name, count(*) AS checks, coalesce(sum(rows_failed), 0)::BIGINT AS failures FROM ops_log
   WHERE kind = 'check' AND event_ts > {_LAST_CHECK} - INTERVAL 1 HOUR AND event_ts <= {_LAST_CHECK}

@@ -62,6 +62,9 @@ TABLE_SCHEMAS = {
         "batch_id BIGINT, source_count BIGINT, records_written BIGINT, records_failed BIGINT, "
         "last_message_ts TIMESTAMP, rule_name STRING, rows_checked BIGINT, rows_failed BIGINT"
     ),
+    "kyc_events": (
+        "event_id BIGINT, customer_email STRING, customer_kyc_id STRING, kyc_status STRING, changed_at TIMESTAMP"
+    ),
     "support_tickets": (
         "ticket_id STRING, customer_id STRING, reason STRING, created_date TIMESTAMP, "
         "escalation_flag BOOLEAN, status STRING"

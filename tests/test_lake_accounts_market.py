@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from paylake.operators import accounts
 from paylake.plans import accounts as pa
 from paylake.plans import lake as pl
 from paylake.plans import market as pm
+from paylake.sources.tables import Lake
 from tests.oracle import assert_same
 
 CASES = [
@@ -54,3 +58,12 @@ def test_commit_history_gaps_across_buckets(spark, small_dir):
     whole = sorted(spark_rows(commit_history(changes, d.EARLIER, d.PERIOD_END)))
     tiny_buckets = sorted(spark_rows(commit_history(changes, d.EARLIER, d.PERIOD_END, bucket_size=3)))
     assert whole == tiny_buckets and len(whole) > 3
+
+
+def test_second_restatement_changes_nothing(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    restated = accounts.restate_balances(lake.account_updates, lake.ledger_txns)
+    assert restated.count()
+    # An early commit date, so that bookings after it are in the new balances.
+    new = accounts.restated_versions(lake.account_updates, restated, 10**9, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    assert accounts.restate_balances(lake.account_updates.unionByName(new), lake.ledger_txns).count() == 0

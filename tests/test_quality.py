@@ -18,6 +18,9 @@ CASES = [
     (p.run_score_rule_checks, p.SCORE_RULE_CHECKS_SQL),
     (p.run_counterparty_rule_checks, p.COUNTERPARTY_RULE_CHECKS_SQL),
     (p.run_fx_rule_checks, p.FX_RULE_CHECKS_SQL),
+    (p.run_kyc_rule_checks, p.KYC_RULE_CHECKS_SQL),
+    (p.run_bond_rule_checks, p.BOND_RULE_CHECKS_SQL),
+    (p.run_kyc_invalid_transitions, p.KYC_INVALID_TRANSITIONS_SQL),
     (p.run_quality_run, p.QUALITY_RUN_SQL),
     (p.run_check_schema, p.CHECK_SCHEMA_SQL),
     (p.run_invalid_transitions, p.INVALID_TRANSITIONS_SQL),
