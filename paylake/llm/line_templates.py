@@ -16,6 +16,10 @@ from paylake.llm.common import load, own_name, small_side, stored, text_key
 # Leading tokens that lead to a leaf.
 DEPTH = 3
 FIELD = "<*>"
+# Last tokens by which a line is known again if its beginning was changed.
+ENDING = 5
+# The part of its words that a text must have for itself to count as a document of its own.
+OWN_SHARE = 0.2
 
 
 def tokens(line: Column) -> Column:
@@ -24,11 +28,34 @@ def tokens(line: Column) -> Column:
 
 
 def parsed(line: Column) -> Column:
-    """Leaf and exact form of a line, as hashes; null for fewer tokens than the tree is deep."""
+    """Leaf, ending and exact form of a line, as hashes, and its number of words; null for fewer tokens than the tree is deep."""
+    blank = ~line.rlike(r"\S")
     line = F.trim(line)
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    leading = F.regexp_replace(F.substring_index(line, " ", DEPTH), "[^ ]*[0-9][^ ]*", FIELD)
-    return F.when(spaces >= DEPTH - 1, F.struct(F.xxhash64(spaces, leading).alias("leaf"), F.xxhash64(line).alias("form")))
+    general = lambda part: F.regexp_replace(part, "[^ ]*[0-9][^ ]*", FIELD)
+    leaf = F.xxhash64(spaces, general(F.substring_index(line, " ", DEPTH)))
+    ending = F.xxhash64(general(F.substring_index(line, " ", -ENDING)))
+    return F.when(~blank & (spaces >= DEPTH - 1), F.struct(leaf.alias("leaf"), ending.alias("ending"), F.xxhash64(line).alias("form"), (spaces + 1).alias("words")))
+
+
+def texts_with(lines: DataFrame, name: str) -> DataFrame:
+    """``name, <name>_texts``: the number of different texts with each leaf or ending that more than one has."""
+    count = f"{name}_texts"
+    return stored(lines.groupBy(name, "a", "b").agg(F.lit(1).alias("n")).groupBy(name).agg(F.count("n").alias(count)).filter(F.col(count) > 1), f"line_{count}")
+
+
+def text_weights(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``a, b, weight``: one over the number of texts that are like a text in all but its own share of words.
+
+    A line is as common as its leaf or its ending, whichever more texts have, so
+    one changed word does not make it rare. The rarest lines with that share of
+    the words tell how many texts are alike; lines shared by unrelated documents
+    have no say next to them, and all copies of a text weigh about one together.
+    """
+    common = F.greatest(F.coalesce("leaf_texts", F.lit(1)), F.coalesce("ending_texts", F.lit(1)))
+    return (lines.select("a", "b", "leaf", "ending", "words").join(small_side(leaves), "leaf", "left")
+            .join(small_side(texts_with(lines, "ending")), "ending", "left")
+            .groupBy("a", "b").agg((1 / F.percentile(common, OWN_SHARE, F.col("words"))).alias("weight")))
 
 
 def recurring_lines(docs: DataFrame, documents: int = 5, constant: float = 0.7) -> DataFrame:
@@ -37,25 +64,21 @@ def recurring_lines(docs: DataFrame, documents: int = 5, constant: float = 0.7)
     A template is boilerplate if at least ``documents`` documents that otherwise
     differ hold it and ``constant`` of its tokens are no variable fields. Copies
     of one document share all their lines, and removing those would destroy it.
-    So documents count by the company a line has there, the smallest leaf among
-    the other lines, and most documents with the template must differ in it.
+    So equal texts count once and similar ones by their weight, however many
+    there are.
     """
     texts = docs.select(text_key(F.col("text")).alias("key"), F.split("text", "\n").alias("lines"))
-    read = texts.select("key.a", "key.b", F.transform("lines", parsed).alias("lines"))
-    least = F.array_sort(F.array_distinct(F.filter("lines.leaf", lambda x: x.isNotNull())))
     lines = stored(
-        read.select("a", "b", F.slice(least, 1, 2).alias("least"), F.posexplode("lines").alias("number", "line"))
-        .filter("line IS NOT NULL")
-        .select("a", "b", "number", "line.leaf", "line.form", F.when(F.get("least", F.lit(0)) == F.col("line.leaf"), F.get("least", F.lit(1)))
-                .otherwise(F.get("least", F.lit(0))).alias("company")), "line_forms")
+        texts.select("key.a", "key.b", F.posexplode(F.transform("lines", parsed)).alias("number", "line"))
+        .filter("line IS NOT NULL").select("a", "b", "number", "line.*"), "line_forms")
+    common = texts_with(lines, "leaf")
+    weights = stored(text_weights(lines, common), "line_text_weights")
 
-    leaves = (lines.groupBy("leaf", "company").agg(F.lit(1).alias("n")).groupBy("leaf").agg(F.count("company").alias("n"))
-              .filter(F.col("n") >= documents).select("leaf"))
-    leaves = small_side(stored(leaves, "line_leaves"))
-    forms = stored(lines.join(leaves, "leaf").groupBy("leaf", "form", "company").agg(F.count("*").alias("uses")), "line_companies")
+    leaves = small_side(stored(common.filter(F.col("leaf_texts") >= documents).select("leaf"), "line_leaves"))
+    forms = stored(lines.join(leaves, "leaf").select("leaf", "form", "a", "b").distinct(), "line_texts")
 
     # The words of each distinct form, to see which positions of its leaf vary.
-    wanted = small_side(stored(forms.groupBy("leaf", "form").agg(F.sum("uses").alias("uses")), "line_candidates"))
+    wanted = small_side(stored(forms.groupBy("leaf", "form").agg(F.count("*").alias("uses")), "line_candidates"))
     words = (docs.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
              .select(parsed(F.col("line")).alias("p"), "line").select("p.leaf", "p.form", "line")
              .join(wanted, ["leaf", "form"]).groupBy("leaf", "form", "uses").agg(F.min("line").alias("line"))
@@ -69,9 +92,9 @@ def recurring_lines(docs: DataFrame, documents: int = 5, constant: float = 0.7)
                  .filter(F.col("share") >= constant).select("leaf", "form", "template"))
     templates = stored(templates, "line_templates")
 
-    spread = forms.join(templates, ["leaf", "form"]).groupBy("leaf", "template", "company").agg(F.sum("uses").alias("uses"))
-    boilerplate = (spread.groupBy("leaf", "template").agg(F.count("company").alias("companies"), F.sum("uses").alias("uses"))
-                   .filter((F.col("companies") >= documents) & (2 * F.col("companies") >= F.col("uses"))))
+    spread = forms.join(templates, ["leaf", "form"]).select("leaf", "template", "a", "b").distinct().join(weights, ["a", "b"])
+    boilerplate = spread.groupBy("leaf", "template").agg(F.round(F.sum("weight"), 6).alias("differing"), F.count("*").alias("texts"))
+    boilerplate = boilerplate.filter((F.col("differing") >= documents) & (2 * F.col("differing") >= F.col("texts")))
     dropped = small_side(stored(templates.join(boilerplate, ["leaf", "template"]).select("leaf", "form"), "line_boilerplate"))
     return lines.join(dropped, ["leaf", "form"]).groupBy("a", "b").agg(F.collect_set("number").alias("numbers"))
 

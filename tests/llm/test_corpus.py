@@ -193,3 +193,15 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     for n, t in enumerate(texts):
         assert rows[n].text == ("\n".join(own(n)) if n < 9 else t), n
         assert rows[n][count] == int(n < 9)
+
+
+def without_boilerplate(spark, texts):
+    cleaned, _ = line_templates.drop_recurring_lines(documents(spark, texts))
+    return [r.text for r in cleaned.orderBy("doc_id").collect()]
+
+
+@pytest.mark.parametrize("common, own", [(2, 2), (10, 4)])
+def test_lines_that_recur_together_all_go(spark, common, own):
+    passage = [" ".join(prose(9000 + k, 9)) for k in range(common)]
+    rest = ["\n".join(" ".join(prose(50 * n + k, 9)) for k in range(own)) for n in range(30)]
+    assert without_boilerplate(spark, ["\n".join([*passage, r]) for r in rest]) == rest
