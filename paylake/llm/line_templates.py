@@ -93,8 +93,7 @@ def recurring_lines(docs: DataFrame, documents: int = 5, constant: float = 0.7)
     templates = stored(templates, "line_templates")
 
     spread = forms.join(templates, ["leaf", "form"]).select("leaf", "template", "a", "b").distinct().join(weights, ["a", "b"])
-    boilerplate = spread.groupBy("leaf", "template").agg(F.round(F.sum("weight"), 6).alias("differing"), F.count("*").alias("texts"))
-    boilerplate = boilerplate.filter((F.col("differing") >= documents) & (2 * F.col("differing") >= F.col("texts")))
+    boilerplate = spread.groupBy("leaf", "template").agg(F.round(F.sum("weight"), 6).alias("differing")).filter(F.col("differing") >= documents)
     dropped = small_side(stored(templates.join(boilerplate, ["leaf", "template"]).select("leaf", "form"), "line_boilerplate"))
     return lines.join(dropped, ["leaf", "form"]).groupBy("a", "b").agg(F.collect_set("number").alias("numbers"))
 

@@ -205,3 +205,13 @@ def test_lines_that_recur_together_all_go(spark, common, own):
     passage = [" ".join(prose(9000 + k, 9)) for k in range(common)]
     rest = ["\n".join(" ".join(prose(50 * n + k, 9)) for k in range(own)) for n in range(30)]
     assert without_boilerplate(spark, ["\n".join([*passage, r]) for r in rest]) == rest
+
+
+def test_copies_do_not_keep_a_line_in_unrelated_documents(spark):
+    rng, line = random.Random(3), "Subscribe to our weekly letter"
+    rest = ["\n".join(" ".join(prose(50 * n + k, 20)) for k in range(6)) for n in range(12)]
+    # Copies of the first text, equal ones and ones with a changed word here and there.
+    words = rest[0].split(" ")
+    edited = [" ".join(w if "\n" in w or rng.random() > 0.02 else f"edit{chr(97 + n % 26)}" for w in words) for n in range(200)]
+    rest += [rest[0]] * 50 + edited
+    assert without_boilerplate(spark, [f"{line}\n{r}\n{line}" for r in rest]) == rest
