@@ -28,14 +28,17 @@ def tokens(line: Column) -> Column:
 
 
 def parsed(line: Column) -> Column:
-    """Leaf, ending and exact form of a line, as hashes, and its number of words; null for fewer tokens than the tree is deep."""
+    """Leaf, ending and exact form of a line, as hashes, and its number of words; null for a blank line.
+
+    A line of fewer tokens than the tree is deep has a leaf from those it has.
+    """
     blank = ~line.rlike(r"\S")
     line = F.trim(line)
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     general = lambda part: F.regexp_replace(part, "[^ ]*[0-9][^ ]*", FIELD)
     leaf = F.xxhash64(spaces, general(F.substring_index(line, " ", DEPTH)))
     ending = F.xxhash64(general(F.substring_index(line, " ", -ENDING)))
-    return F.when(~blank & (spaces >= DEPTH - 1), F.struct(leaf.alias("leaf"), ending.alias("ending"), F.xxhash64(line).alias("form"), (spaces + 1).alias("words")))
+    return F.when(~blank, F.struct(leaf.alias("leaf"), ending.alias("ending"), F.xxhash64(line).alias("form"), (spaces + 1).alias("words")))
 
 
 def texts_with(lines: DataFrame, name: str) -> DataFrame:

@@ -215,3 +215,8 @@ def test_copies_do_not_keep_a_line_in_unrelated_documents(spark):
     edited = [" ".join(w if "\n" in w or rng.random() > 0.02 else f"edit{chr(97 + n % 26)}" for w in words) for n in range(200)]
     rest += [rest[0]] * 50 + edited
     assert without_boilerplate(spark, [f"{line}\n{r}\n{line}" for r in rest]) == rest
+
+
+def test_short_lines_go_and_blank_ones_stay(spark):
+    rest = ["\n \n\n\r\n".join(" ".join(prose(50 * n + k, 9)) for k in range(3)) for n in range(9)]
+    assert without_boilerplate(spark, [f"Share\n{r}\nRead more" for r in rest]) == rest
