@@ -228,11 +228,12 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id, a, b, n_shingles, component_id`` for every row of ``docs`` (columns doc_id and text).
+    """``doc_id, a, b, n_shingles, component, component_id`` for every row of ``docs`` (columns doc_id and text).
 
-    ``a, b`` are the text's 128-bit key. ``component_id`` is the smallest doc_id
-    that a chain of similar documents reaches. A text that is null or without
-    words has no shingles and is linked with nothing, not even its like. A null
+    ``a, b`` are the text's 128-bit key. ``component`` numbers the groups that
+    chains of similar documents form, and ``component_id`` is the smallest
+    doc_id in one. A text that is null or without
+    words has no shingles and no component, not even with its like. A null
     doc_id takes part in links and gets its component's id, null if there is no
     other.
 
@@ -274,23 +275,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     named = sets.join(roots, "node", "left").select("digest", "doc_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = stored(named.join(least, "root").select("digest", "component_id"), "near_components")
+    labels = stored(named.join(least, "root").select("digest", F.col("root").alias("component"), "component_id"), "near_components")
     return (read.join(labels, "digest", "left")
-            .select("doc_id", "a", "b", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "a", "b", F.col("n").alias("n_shingles"), "component", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The documents with one row left of every group of near duplicates, with all their columns.
 
-    Rows whose text has no words stay. Of a group without any doc_id, and of
-    repeated rows, one stays as well.
+    Rows whose text has no words stay. The row with the smallest doc_id is kept,
+    one without a doc_id only if its group has no other; of repeated rows one stays.
     """
     found = stored(near_duplicates(docs.select("doc_id", "text")), "near_documents")
-    stays = (found.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy("doc_id", "component_id", F.col("n_shingles") == 0)
-             .agg(F.min(F.struct("a", "b")).alias("key"), F.count("*").alias("rows"), F.max("n_shingles").alias("n")))
+    rows = found.groupBy("component", "doc_id", "a", "b").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "a", "b", "rows")).alias("first")
+    stays = (rows.filter("component IS NOT NULL").groupBy("component").agg(first).select("first.doc_id", "first.a", "first.b", (F.col("first.rows") > 1).alias("repeated"))
+             .unionByName(rows.filter("component IS NULL").select("doc_id", "a", "b", F.lit(False).alias("repeated"))))
     key, repeated = own_name(docs, "text_key"), own_name(docs, "repeated_row")
-    chosen = small_side(stored(stays.select(F.struct(F.col("doc_id").alias("id"), "key.a", "key.b").alias(key), ((F.col("rows") > 1) & (F.col("n") > 0)).alias(repeated)), "near_kept"))
+    chosen = small_side(stored(stays.select(F.struct(F.col("doc_id").alias("id"), "a", "b").alias(key), F.col("repeated").alias(repeated)), "near_kept"))
     of_row = F.struct(F.col("doc_id").cast("long").alias("id"), text_key(F.col("text"))["a"].alias("a"), text_key(F.col("text"))["b"].alias("b"))
     kept = docs.withColumn(key, of_row).join(chosen, key)
     return kept.filter(~F.col(repeated)).unionByName(kept.filter(repeated).dropDuplicates([key])).select(*docs.columns)

@@ -176,6 +176,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert once.filter("trim(text) > '!'").count() == len({r for r, s in zip(root, sets) if s})
 
 
+def test_unrelated_documents_without_an_id_of_their_own_stay(spark):
+    texts = [" ".join(prose(n, 40)) for n in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " end"), (7, texts[2]), (7, texts[3]), (None, texts[4]), (9, texts[4]), (9, texts[5]), (7, ""), (7, " "), (None, None)]
+    kept = near_dedup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 9 and {(r.text or "")[:20] for r in kept} == {(t or "")[:20] for _, t in rows}
+    assert [r.doc_id for r in kept if r.text == texts[4]] == [9]
+
+
 def test_digest_index_keeps_earlier_texts(spark):
     index = exact_index.DigestIndex(spark, run_dir(spark, "test_index"), buckets=4)
     first = index.add(documents(spark, ["a", "b", "a", None, ""])).collect()
