@@ -34,8 +34,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted hashes of the distinct two-word shingles; of the one word if there is no second.
+def shingle_set(text: str | None, length: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``length`` words; of the whole text if it has fewer.
 
     Words lie between ASCII white space; A-Z count as lower case.
     """
@@ -43,8 +43,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     _, _, words = word_hashes(data, _SPACE)
     if not len(words):
         return np.empty(0, np.int64)
-    pairs = words[:-1] * np.uint64(3) + words[1:] if len(words) > 1 else words
-    return np.unique(mixed(pairs).view(np.int64))
+    length = min(length, len(words))
+    runs = np.zeros(len(words) - length + 1, np.uint64)
+    for k in range(length):
+        runs = runs * np.uint64(3) + words[k:k + len(runs)]
+    return np.unique(mixed(runs).view(np.int64))
 
 
 def parity(shingles: np.ndarray) -> bytes:
@@ -67,17 +70,21 @@ def _batch(names: str, *columns: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
-def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketched(length: int):
     """Add the size, a digest, the sketch and the parity bits of the shingle set to rows that end with the text."""
-    for batch in batches:
-        sizes, digests, sketches, bits = [], [], [], []
-        for text in batch.column(3):
-            s = shingle_set(text.as_py())
-            sizes.append(len(s))
-            digests.append(hashlib.blake2b(s, digest_size=16).digest() if len(s) else None)
-            sketches.append(s[:SKETCH].tobytes())
-            bits.append(parity(s) if len(s) else None)
-        yield _batch("doc_id a b n digest sketch parity", *batch.columns[:3], pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, sketches, bits)))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, sketches, bits = [], [], [], []
+            for text in batch.column(3):
+                s = shingle_set(text.as_py(), length)
+                sizes.append(len(s))
+                digests.append(hashlib.blake2b(s, digest_size=16).digest() if len(s) else None)
+                sketches.append(s[:SKETCH].tobytes())
+                bits.append(parity(s) if len(s) else None)
+            yield _batch("doc_id a b n digest sketch parity", *batch.columns[:3], pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, sketches, bits)))
+
+    return added
 
 
 def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,19 +227,25 @@ def confirmed(percent: int):
     return kept
 
 
-def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, 500):
-            part = batch.slice(k, 500)
-            yield _batch("node set", part.column(0), pa.array((shingle_set(t.as_py()).tobytes() for t in part.column(1)), pa.binary()))
+def full_sets(length: int):
+    """The whole shingle sets of rows ``node, text``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                yield _batch("node set", part.column(0), pa.array((shingle_set(t.as_py(), length).tobytes() for t in part.column(1)), pa.binary()))
+
+    return read
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, length: int = 5) -> DataFrame:
     """``doc_id, a, b, n_shingles, component, component_id`` for every row of ``docs`` (columns doc_id and text).
 
     ``a, b`` are the text's 128-bit key. ``component`` numbers the groups that
     chains of similar documents form, and ``component_id`` is the smallest
-    doc_id in one. A text that is null or without
+    doc_id in one. Documents are similar if they share ``percent`` of their
+    shingles of ``length`` words. A text that is null or without
     words has no shingles and no component, not even with its like. A null
     doc_id takes part in links and gets its component's id, null if there is no
     other.
@@ -242,7 +255,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     connected yet, so the pairs do not grow with the square of a group.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("key"), "text").select("doc_id", "key.a", "key.b", "text")
-    read = stored(texts.mapInArrow(sketched, "doc_id long, a long, b long, n long, digest binary, sketch binary, parity binary"), "near_sketches")
+    read = stored(texts.mapInArrow(sketched(length), "doc_id long, a long, b long, n long, digest binary, sketch binary, parity binary"), "near_sketches")
     sets = stored(read.filter("n > 0").groupBy("digest")
                   .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("a", "b")).alias("key"), F.max("n").alias("n"), F.max("sketch").alias("sketch"), F.max("parity").alias("parity"))
                   .select(F.monotonically_increasing_id().alias("node"), "digest", "doc_id", "key", "n", "sketch", "parity"), "near_sets")
@@ -253,7 +266,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Full sets of the documents that share a list, one for each distinct set.
     wanted = small_side(stored(lists.select("node").distinct().join(sets, "node").select("node", "key.a", "key.b"), "near_wanted"))
-    full = stored(texts.join(wanted, ["a", "b"]).select("node", "text").mapInArrow(full_sets, "node long, set binary")
+    full = stored(texts.join(wanted, ["a", "b"]).select("node", "text").mapInArrow(full_sets(length), "node long, set binary")
                   .groupBy("node").agg(F.max("set").alias("set")), "near_full_sets")
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -280,13 +293,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
             .select("doc_id", "a", "b", F.col("n").alias("n_shingles"), "component", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, length: int = 5) -> DataFrame:
     """The documents with one row left of every group of near duplicates, with all their columns.
 
     Rows whose text has no words stay. The row with the smallest doc_id is kept,
     one without a doc_id only if its group has no other; of repeated rows one stays.
     """
-    found = stored(near_duplicates(docs.select("doc_id", "text")), "near_documents")
+    found = stored(near_duplicates(docs.select("doc_id", "text"), length=length), "near_documents")
     rows = found.groupBy("component", "doc_id", "a", "b").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "a", "b", "rows")).alias("first")
     stays = (rows.filter("component IS NOT NULL").groupBy("component").agg(first).select("first.doc_id", "first.a", "first.b", (F.col("first.rows") > 1).alias("repeated"))
@@ -299,6 +312,6 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document the group of near duplicates it belongs to, and whether it is the one to keep."""
-    return near_duplicates(load(spark, tables_dir, "documents")).select(
+    """For every document the group of near duplicates by word pairs it belongs to, and whether it is the one to keep."""
+    return near_duplicates(load(spark, tables_dir, "documents"), length=2).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

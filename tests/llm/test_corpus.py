@@ -145,8 +145,8 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 409
 
 
-@pytest.mark.parametrize("block", [2048, 7])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, length", [(2048, 2), (7, 2), (2048, 5)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, length):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng, texts = random.Random(4), [*ODD, *ODD, "a b c d e", "a b c d e f"]
     for n in range(12):
@@ -161,17 +161,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     sets = []
     for t in texts:
         w = (t or "").encode().lower().split()
-        sets.append(set(zip(w, w[1:])) if len(w) > 1 else {tuple(w)} if w else set())
+        sets.append({tuple(w[k:k + length]) for k in range(max(len(w) - length + 1, min(len(w), 1)))})
     root = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(documents(spark, texts)).collect())
+    got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(documents(spark, texts), length=length).collect())
     assert got == [(n, len(s), root[n]) for n, s in enumerate(sets)]
     docs = documents(spark, texts)
-    once = near_dedup.one_of_each(docs.union(docs))
+    once = near_dedup.one_of_each(docs.union(docs), length=length)
     assert once.columns == docs.columns
     assert once.filter("trim(text) > '!'").count() == len({r for r, s in zip(root, sets) if s})
 
@@ -184,6 +184,13 @@ def test_unrelated_documents_without_an_id_of_their_own_stay(spark):
     assert [r.doc_id for r in kept if r.text == texts[4]] == [9]
 
 
+def test_texts_similar_by_word_pairs_only_both_stay(spark):
+    words = prose(1, 400)
+    edited = [f"edit{n}" if n % 25 == 12 else w for n, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(edited)])
+    assert near_dedup.one_of_each(docs).count() == 2 and near_dedup.one_of_each(docs, length=2).count() == 1
+
+
 def test_digest_index_keeps_earlier_texts(spark):
     index = exact_index.DigestIndex(spark, run_dir(spark, "test_index"), buckets=4)
     first = index.add(documents(spark, ["a", "b", "a", None, ""])).collect()
