@@ -196,7 +196,10 @@ def whole_lists(members: DataFrame, percent: int, short: int = 9) -> DataFrame:
 
 
 def promising(similarity: float):
-    """Keep pairs ``a, b, sketch_a, sketch_b`` whose joint sketch allows the similarity, four standard errors off at most."""
+    """Keep pairs ``a, b, sketch_a, sketch_b`` whose joint sketch allows the similarity, six standard errors off at most.
+
+    At similarity 0.8 that loses about three pairs in 100 million; the full sets decide on the rest.
+    """
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +209,7 @@ def promising(similarity: float):
                 twice = np.flatnonzero(values[1:] == values[:-1])
                 size = min(SKETCH, len(values) - len(twice))
                 both = np.count_nonzero(twice - np.arange(len(twice)) < size)
-                fits.append(both / size >= similarity - 4 * (similarity * (1 - similarity) / size) ** 0.5)
+                fits.append(both / size >= similarity - 6 * (similarity * (1 - similarity) / size) ** 0.5)
             yield _batch("a b", *(c.filter(pa.array(fits, pa.bool_())) for c in batch.columns[:2]))
 
     return kept

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,6 +192,14 @@ def test_texts_similar_by_word_pairs_only_both_stay(spark):
     assert near_dedup.one_of_each(docs).count() == 2 and near_dedup.one_of_each(docs, length=2).count() == 1
 
 
+def test_sketches_rule_out_only_what_is_far_off():
+    sketch = lambda *parts: np.concatenate([np.arange(*p) for p in parts]).astype(np.int64).tobytes()
+    half = sketch((0, 36), (100, 112)), sketch((0, 24), (36, 48), (200, 212))
+    none = sketch((0, 48)), sketch((48, 96))
+    pairs = pa.RecordBatch.from_arrays([pa.array(c) for c in ([1, 2], [3, 4], [half[0], none[0]], [half[1], none[1]])], ["a", "b", "x", "y"])
+    assert [b.to_pylist() for b in near_dedup.promising(0.8)([pairs])] == [[{"a": 1, "b": 3}]]
+
+
 def test_digest_index_keeps_earlier_texts(spark):
     index = exact_index.DigestIndex(spark, run_dir(spark, "test_index"), buckets=4)
     first = index.add(documents(spark, ["a", "b", "a", None, ""])).collect()
