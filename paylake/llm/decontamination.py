@@ -50,7 +50,8 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     ``docs`` has text, ``items`` has item_id and text. One row for each text and
     item, for the best window; ``position`` counts its first shingle from 0.
     Texts and items that are null or without words match nothing. Items with
-    equal texts are all reported.
+    equal texts are all reported. An item of fewer than five words is only found
+    in a text that consists of it alone.
     """
     bench = stored(items.select("item_id", shingles(F.col("text")).alias("item")).filter("item IS NOT NULL").distinct()
                    .withColumn("print", fingerprint("item")), "benchmark_items")
