@@ -8,6 +8,7 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 # A random number for each byte, the same for A-Z as for a-z.
 _LETTER = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
+EXACT = _LETTER.copy()
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
 
 
@@ -28,10 +29,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(33)
 
 
-def word_hashes(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of every word in ``data``; ``gap`` tells which of the 256 bytes separate words."""
+def word_hashes(data: np.ndarray, gap: np.ndarray, letters: np.ndarray = _LETTER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in ``data``; ``gap`` tells which of the 256 bytes separate words.
+
+    With ``EXACT`` for ``letters``, A-Z differ from a-z.
+    """
     edges = np.flatnonzero(np.diff((~gap[data]).view(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
     power, inverse = _powers(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTER[data] * power[:len(data)])])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[data] * power[:len(data)])])
     return starts, ends, mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
