@@ -294,23 +294,23 @@ def audit_report(ops: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFr
     )
 
 
-def aml_alerts(scores: DataFrame, now: dt.datetime, min_score: float = 0.9, review_hours: float = 2.0) -> DataFrame:
-    """High-score evaluations whose transaction was not evaluated again within the review window.
+def aml_alerts(scores: DataFrame, reviews: DataFrame, now: dt.datetime, min_score: float = 0.9, review_hours: float = 2.0) -> DataFrame:
+    """High-score evaluations that no analyst reviewed within ``review_hours``, judged once that time is over.
 
-    A later evaluation of the same transaction is the analyst's review. Only
-    evaluations whose window has closed by ``now`` can alert.
+    A review counts from the evaluation on, up to and including the end of the time.
+    Unfinished reviews (no ``reviewed_at``) don't count. ``first_reviewed_at`` is the
+    earliest later review up to ``now``. Every evaluation is judged by itself.
     """
     window = F.expr(f"INTERVAL {int(review_hours * 3600)} SECONDS")
-    high = scores.filter((F.col("fraud_score") > min_score) & (F.col("evaluated_at") + window <= ts_lit(now))).select(
-        "transaction_id", "account_id", "fraud_score", "risk_level", "evaluated_at")
-    later = scores.select(F.col("transaction_id").alias("_tid"), F.col("evaluated_at").alias("_at"))
-    cond = ((high["transaction_id"] == later["_tid"]) & (later["_at"] > high["evaluated_at"])
-            & (later["_at"] <= high["evaluated_at"] + window))
-    unreviewed = high.join(later, cond, "left_anti")
-    return unreviewed.select(
-        "transaction_id", "account_id", "fraud_score", "risk_level", "evaluated_at",
-        (micros_between(ts_lit(now), F.col("evaluated_at")) / F.lit(3_600_000_000.0)).alias("hours_unreviewed"),
-    )
+    wanted = ["transaction_id", "account_id", "fraud_score", "evaluated_at", "model_version"]
+    high = scores.filter((F.col("fraud_score") > min_score) & ~F.isnan("fraud_score") & (F.col("evaluated_at") + window <= ts_lit(now)))
+    done = reviews.filter(F.col("reviewed_at") <= ts_lit(now)).select(F.col("transaction_id").alias("_tid"), F.col("reviewed_at").alias("_at")).distinct()
+    # A left join keeps evaluations without a review; the grouping brings each back to one row.
+    numbered = high.select(*wanted, F.monotonically_increasing_id().alias("_row"))
+    met = numbered.join(done, (F.col("transaction_id") == F.col("_tid")) & (F.col("_at") >= F.col("evaluated_at")), "left")
+    return (met.groupBy("_row", *wanted).agg(F.min("_at").alias("first_reviewed_at"))
+            .filter(F.col("first_reviewed_at").isNull() | (F.col("first_reviewed_at") > F.col("evaluated_at") + window))
+            .select(*wanted, "first_reviewed_at"))
 
 
 def masking_audit(ops: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.functions.timeutil import parse_ts, ts_lit, utc_midnight
+from paylake.operators.asof import join_latest
 from paylake.operators.common import latest_per_key
 from paylake.sources.schemas import FX_COLUMNS
 
@@ -88,6 +89,19 @@ def feed_health(ticks: DataFrame, start: dt.datetime, end: dt.datetime, interval
     )
 
 
+def benchmark_check(quotes: DataFrame, ticks: DataFrame, max_pct: float = 0.1) -> DataFrame:
+    """Per outside quote: the feed's latest tick at or before it and how far the two rates lie apart.
+
+    Of ticks at the same time the one received last counts, then the higher rate.
+    Without a tick, or for a quote of 0, the deviation is null.
+    """
+    known = join_latest(quotes, ticks.select("currency_pair", "tick_ts", "received_at", "rate"), ["currency_pair"], "quoted_at", "tick_ts", ["received_at", "rate"])
+    feed, bench = F.col("latest.rate"), F.col("rate")
+    off = F.when(bench != 0, 100 * F.abs(feed - bench) / bench)
+    return known.select("quote_id", "currency_pair", "quoted_at", bench.alias("benchmark_rate"), feed.alias("feed_rate"), F.col("latest.tick_ts").alias("tick_ts"),
+                        off.alias("deviation_pct"), (off < max_pct).alias("within_limit"))
+
+
 def feed_deviation(ticks: DataFrame, benchmark_source: str = "composite", max_rel: float = 0.001,
                    interval_seconds: int = 60) -> DataFrame:
     """Per pair and source: ticks in a window where the benchmark feed also ticked, and the share

@@ -146,8 +146,9 @@ def run_masking_audit(spark: SparkSession, tables_dir: str, start=d.PERIOD_START
 
 
 def run_aml_alerts(spark: SparkSession, tables_dir: str, now=NOW) -> DataFrame:
-    """High-score fraud evaluations not reviewed (re-evaluated) within two hours."""
-    return gov.aml_alerts(Lake(spark, tables_dir).fraud_scores, now)
+    """High-score fraud evaluations that no analyst reviewed within two hours."""
+    lake = Lake(spark, tables_dir)
+    return gov.aml_alerts(lake.fraud_scores, lake.fraud_reviews, now)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -273,12 +274,12 @@ GROUP BY user_id, user_role, domain, table_name
 """
 
 AML_ALERTS_SQL = f"""
-SELECT h.transaction_id, h.account_id, h.fraud_score, h.risk_level, h.evaluated_at,
-  (epoch_us({_NOW}) - epoch_us(h.evaluated_at)) / 3600000000.0 AS hours_unreviewed
-FROM fraud_scores h
-WHERE h.fraud_score > 0.9 AND h.evaluated_at + INTERVAL 2 HOUR <= {_NOW}
-  AND NOT EXISTS (SELECT 1 FROM fraud_scores l WHERE l.transaction_id = h.transaction_id
-    AND l.evaluated_at > h.evaluated_at AND l.evaluated_at <= h.evaluated_at + INTERVAL 2 HOUR)
+SELECT transaction_id, account_id, fraud_score, evaluated_at, model_version,
+  (SELECT min(reviewed_at) FROM fraud_reviews r WHERE r.transaction_id = s.transaction_id
+     AND reviewed_at > evaluated_at + INTERVAL 2 HOUR AND reviewed_at <= {_NOW}) AS first_reviewed_at
+FROM fraud_scores s WHERE fraud_score > 0.9 AND NOT isnan(fraud_score) AND evaluated_at + INTERVAL 2 HOUR <= {_NOW}
+  AND NOT EXISTS (SELECT 1 FROM fraud_reviews r WHERE r.transaction_id = s.transaction_id
+    AND reviewed_at BETWEEN evaluated_at AND evaluated_at + INTERVAL 2 HOUR)
 """
 
 TRANSACTION_RETENTION_SQL = f"""

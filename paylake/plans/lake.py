@@ -10,6 +10,7 @@ from paylake.functions.timeutil import latest_instant, sql_ts
 from paylake.operators import lake as lk
 from paylake.operators import merchants as mc
 from paylake.operators import risk as rk
+from paylake.operators import silver as sv
 from paylake.plans import defaults as d
 from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
@@ -33,6 +34,22 @@ def run_scored_transactions(spark: SparkSession, tables_dir: str, now=NOW, n: in
     return lk.scored_transactions(lake.ledger_txns, lake.fraud_scores, now, n)
 
 
+def build_silver_payments(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Write the silver payments below ``out``, and beside them the transactions that are none, with the reason."""
+    lake = Lake(spark, tables_dir)
+    save_parquet(sv.resolve_payments(lake.ledger_txns, lake.account_updates), f"{out}/resolved")
+    resolved = spark.read.parquet(f"{out}/resolved")
+    save_parquet(resolved.filter("reason IS NULL").select(*sv.SILVER_COLUMNS), f"{out}/payments")
+    save_parquet(resolved.filter("reason IS NOT NULL").select("transaction_id", "reason"), f"{out}/set_apart")
+
+
+def run_build_silver_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver payments from the raw ledger, with the paying customer found through the account."""
+    out = run_dir(spark, "silver_payments")
+    build_silver_payments(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/payments")
+
+
 def run_fraud_audit(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END,
                     min_score: float = 0.90) -> DataFrame:
     """Transactions booked in a period with a fraud score above the threshold."""
@@ -254,3 +271,12 @@ SELECT transaction_id, evaluated_at, fraud_score, risk_level,
        WHEN fraud_score < 0.9 THEN 'HIGH' ELSE 'CRITICAL' END) = risk_level AS agrees
 FROM fraud_scores
 """
+
+BUILD_SILVER_PAYMENTS_SQL = """
+WITH t AS (SELECT * FROM ledger_txns QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingest_timestamp DESC) = 1),
+o AS (SELECT * FROM account_updates QUALIFY row_number() OVER (
+  PARTITION BY account_id ORDER BY last_updated DESC, _committed_at DESC, _batch_id DESC) = 1)
+SELECT t.transaction_id, o.customer_email, o.customer_kyc_id, t.merchant_id AS counterparty_id, t.amount::DECIMAL(15,2) AS amount,
+  t.currency, CASE t.status WHEN 'CLEARED' THEN 'executed' ELSE lower(t.status) END AS status, t.booking_timestamp AS transaction_date
+FROM t JOIN o ON t.account_id = o.account_id WHERE t.merchant_id IS NOT NULL
+"""

@@ -40,6 +40,12 @@ def run_feed_health(spark: SparkSession, tables_dir: str, start=d.FEED_WINDOW_ST
     return mk.feed_health(Lake(spark, tables_dir).fx_ticks, start, end, interval_seconds, min_pct)
 
 
+def run_fx_benchmark_check(spark: SparkSession, tables_dir: str, max_pct: float = 0.1) -> DataFrame:
+    """Per outside FX quote: the feed's rate at that time and whether it deviates by less than ``max_pct`` percent."""
+    lake = Lake(spark, tables_dir)
+    return mk.benchmark_check(lake.fx_benchmark, lake.fx_ticks, max_pct)
+
+
 _NOW = sql_ts(NOW)
 _TODAY = f"date_trunc('day', {_NOW})"
 
@@ -75,6 +81,14 @@ QUALIFY row_number() OVER (PARTITION BY currency_pair, tick_ts
 _START, _END = sql_ts(d.FEED_WINDOW_START), sql_ts(d.FEED_WINDOW_END)
 _WINDOWS = int((d.FEED_WINDOW_END - d.FEED_WINDOW_START).total_seconds() // 60)
 
+FX_BENCHMARK_CHECK_SQL = """
+WITH t AS (SELECT * FROM fx_ticks QUALIFY row_number() OVER (PARTITION BY currency_pair, tick_ts ORDER BY received_at DESC, rate DESC) = 1),
+j AS (SELECT q.quote_id, q.currency_pair, q.quoted_at, q.rate AS benchmark_rate, t.rate AS feed_rate, t.tick_ts
+  FROM fx_benchmark q ASOF LEFT JOIN t ON q.currency_pair = t.currency_pair AND q.quoted_at >= t.tick_ts),
+d AS (SELECT *, CASE WHEN benchmark_rate <> 0 THEN 100 * abs(feed_rate - benchmark_rate) / benchmark_rate END AS deviation_pct FROM j)
+SELECT *, deviation_pct < 0.1 AS within_limit FROM d
+"""
+
 FEED_HEALTH_SQL = f"""
 WITH w AS (
   SELECT currency_pair, count(DISTINCT (epoch_us(tick_ts) - epoch_us({_START})) // 60000000) AS covered

@@ -62,6 +62,8 @@ TABLE_SCHEMAS = {
         "batch_id BIGINT, source_count BIGINT, records_written BIGINT, records_failed BIGINT, "
         "last_message_ts TIMESTAMP, rule_name STRING, rows_checked BIGINT, rows_failed BIGINT"
     ),
+    "fraud_reviews": "transaction_id STRING, reviewer STRING, reviewed_at TIMESTAMP",
+    "fx_benchmark": "quote_id BIGINT, currency_pair STRING, rate DOUBLE, quoted_at TIMESTAMP, provider STRING",
     "kyc_events": (
         "event_id BIGINT, customer_email STRING, customer_kyc_id STRING, kyc_status STRING, changed_at TIMESTAMP"
     ),

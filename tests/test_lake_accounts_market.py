@@ -36,6 +36,8 @@ CASES = [
     (pa.run_evolve_schema, pa.EVOLVE_SCHEMA_SQL),
     (pa.run_partition_ledger, pa.PARTITION_LEDGER_SQL),
     (pa.run_export_ledger_range, pa.EXPORT_LEDGER_RANGE_SQL),
+    (pl.run_build_silver_payments, pl.BUILD_SILVER_PAYMENTS_SQL),
+    (pm.run_fx_benchmark_check, pm.FX_BENCHMARK_CHECK_SQL),
     (pm.run_fx_volatility, pm.FX_VOLATILITY_SQL),
     (pm.run_fx_moves, pm.FX_MOVES_SQL),
     (pm.run_fresh_fx_ticks, pm.FRESH_FX_TICKS_SQL),
