@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# Passages up to this length can be searched: suffixes are sorted by so many words.
-LONGEST = 128
-
 
 class Bits:
     """A bit vector that counts the ones before a place."""
@@ -64,18 +61,20 @@ class FMIndex:
     """Index of passages, each with an owner's number.
 
     ``words`` holds the passages one after another, ``starts`` where each begins.
+    Stretches of ``least`` words can be searched.
     """
 
-    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, least: int) -> None:
         sizes = np.diff(np.append(starts, len(words)))
         kinds, number = np.unique(words, return_inverse=True)
         # Symbol 0 ends every passage, so that no match runs on into the next.
         self.text = np.insert(number + 1, starts + sizes, 0)
         self.begin = starts + np.arange(len(starts))
-        self.end, self.owners = self.begin + sizes, owners
+        self.end, self.owners, self.window = self.begin + sizes, owners, least
         size = len(self.text)
         rank, length = self.text, 1
-        while length < LONGEST:
+        # A search takes in up to twice the least stretch; suffixes are sorted by so many words.
+        while length < 2 * least:
             following = np.append(rank[length:] + 1, np.zeros(min(length, size), np.int64))[:size]
             _, rank = np.unique(rank * (size + 2) + following, return_inverse=True)
             length *= 2
@@ -84,29 +83,44 @@ class FMIndex:
         self.smaller = np.searchsorted(self.text[suffixes], np.arange(len(kinds) + 2))
         self.least = RangeMinimum(np.repeat(owners, sizes + 1)[suffixes])
 
-    def matches(self, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Passage, first and last word (exclusive) of stretches of ``least`` words or more that a smaller owner's passages hold too.
+    def matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, first and last word (exclusive) of stretches that a smaller owner's passages hold too.
 
-        From its end, each passage is extended to the left as far as a smaller owner
-        has the same words; all passages take a step at the same time. Together the
-        stretches of a passage cover every such window, and nothing else.
+        Together the stretches of a passage cover every such window, and nothing else.
+        A search runs from some word to the left as far as a smaller owner has the same
+        words; all passages take a step at the same time. Where it fails, no window
+        that holds the failed stretch can match, so most windows are never searched.
         """
+        least = self.window
         passage = np.flatnonzero(self.end - self.begin >= least)
-        end = self.end[passage]
-        at, low, high = end.copy(), np.zeros(len(end), np.int64), np.full(len(end), len(self.text))
+        # Windows from ``first`` on that end by ``last`` are still open. A search starts at ``end`` and has come to ``at``.
+        first, last = self.begin[passage], self.end[passage]
+        end = np.minimum(last, first + 2 * least)
+        at = end.copy()
+        low, high = np.zeros(len(end), np.int64), np.full(len(end), len(self.text))
         found = []
         while len(passage):
             symbol = self.text[at - 1]
-            low, high = (self.smaller[symbol] + self.tree.count(symbol, x) for x in (low, high))
+            low, high = np.split(np.tile(self.smaller[symbol], 2) + self.tree.count(np.tile(symbol, 2), np.concatenate([low, high])), 2)
             longer = low < high
             longer[longer] = self.least.least(low[longer], high[longer]) < self.owners[passage[longer]]
             at = at - longer
-            over = ~longer | (at == self.begin[passage]) | (end - at == LONGEST)
-            hit = over & (end - at >= least)
-            found.append((passage[hit], at[hit] - self.begin[passage[hit]], end[hit] - self.begin[passage[hit]]))
-            # The next window begins left of a hit, or ends one word earlier.
-            end = np.where(hit, at + least - 1, end - over)
-            at, low, high = np.where(over, end, at), np.where(over, 0, low), np.where(over, len(self.text), high)
-            open_ = end - self.begin[passage] >= least
-            passage, end, at, low, high = (x[open_] for x in (passage, end, at, low, high))
+            over = np.flatnonzero(~longer | (at == first))
+            if not len(over):
+                continue
+            f, z, e, a = first[over], last[over], end[over], at[over]
+            hit, whole, single, outer = e - a >= least, a == f, e == f + least, e == z
+            begin = self.begin[passage[over]]
+            found.append((passage[over][hit], (a - begin)[hit], (e - begin)[hit]))
+            first[over] = np.select([hit & whole, ~hit & single], [e - least + 1, a], f)
+            last[over] = np.where(hit & ~whole & outer, a + least - 1, z)
+            # Go on with the next window alone, with as many as one search can take, or with those that end before the word that failed.
+            f, z = first[over], last[over]
+            e = np.where(hit & whole & ~single, f + least, np.where(single | hit & outer, f + 2 * least, np.maximum(a - 1, f + least)))
+            end[over] = at[over] = np.minimum(e, z)
+            low[over], high[over] = 0, len(self.text)
+            if (closed := z - f < least).any():
+                going = np.ones(len(passage), bool)
+                going[over[closed]] = False
+                passage, first, last, end, at, low, high = (x[going] for x in (passage, first, last, end, at, low, high))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 3

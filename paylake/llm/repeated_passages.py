@@ -24,6 +24,8 @@ from paylake.llm.wordhash import EXACT, mixed, word_hashes
 
 # Words in a run that names a shard, and in one that tells whether the edge of a piece is shared.
 RUN, EDGE = 16, 32
+# Windows in a piece. Only texts that repeat themselves reach it.
+PIECE = 48
 # Words in one index.
 SHARD = 400_000
 # A run in more pieces than this has them trimmed to what other texts hold too.
@@ -69,7 +71,11 @@ def pieces(text: np.ndarray, words: np.ndarray, window: int) -> tuple[np.ndarray
         return np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 2
     names, owner = least[windows], text[windows]
     new = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])))
-    return names[new], windows[new], np.diff(np.append(new, len(windows)))
+    size = np.diff(np.append(new, len(windows)))
+    parts = -(-size // PIECE)
+    skipped = PIECE * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    new = np.repeat(new, parts)
+    return names[new], windows[new] + skipped, np.minimum(np.repeat(size, parts) - skipped, PIECE)
 
 
 def shared_pieces(docs: DataFrame, window: int) -> DataFrame:
@@ -146,10 +152,12 @@ def searched(spans: DataFrame, window: int) -> DataFrame:
         lists = table["words"].combine_chunks()
         _, owners = np.unique(table["order_id"].to_numpy(), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())[:-1]]).astype(np.int64)
-        passage, low, high = FMIndex(lists.flatten().to_numpy(), starts, owners.astype(np.int32)).matches(window)
+        passage, low, high = FMIndex(lists.flatten().to_numpy(), starts, owners.astype(np.int32), window).matches()
         return pa.table([table["span"].take(pa.array(passage)), pa.array(low, pa.int32()), pa.array(high, pa.int32())], ["span", "low", "high"])
 
-    hits = spans.groupBy(F.pmod(F.xxhash64("name"), F.lit(shards)).alias("shard")).applyInArrow(search, "span long, low int, high int")
+    # A set number of partitions, since the work is large for the size of its input.
+    dealt = spans.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards))).repartition(shards, "shard")
+    hits = dealt.groupBy("shard").applyInArrow(search, "span long, low int, high int")
     return hits.groupBy("span").agg(F.collect_list(F.struct("low", "high")).alias("hits"))
 
 
@@ -180,8 +188,10 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     not as others leave them. Words are separated by white space and compared
     exactly; ``kept`` joins the remaining ones by single spaces. A missing text
     counts as empty, a missing doc_id as larger than all; rows that share a doc_id
-    take nothing from each other.
+    take nothing from each other. ``window`` may be from 32 to 64.
     """
+    if not EDGE <= window <= 2 * EDGE:
+        raise ValueError(f"a window has {EDGE} to {2 * EDGE} words")
     key = text_key(F.col("text"))
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("order_id"), F.col("text").cast("binary").alias("text"), key.alias("key"))
     rows = rows.select("doc_id", "order_id", "text", "key.a", "key.b")

@@ -66,7 +66,7 @@ def test_matching_statistics(seed):
     owners = [rng.randint(0, 5) for _ in passages]
     starts = np.cumsum([0, *map(len, passages)])[:-1]
     found = [set() for _ in passages]
-    for n, low, high in zip(*FMIndex(np.concatenate(passages), starts, np.array(owners)).matches(window)):
+    for n, low, high in zip(*FMIndex(np.concatenate(passages), starts, np.array(owners), window).matches()):
         found[n] |= set(range(low, high))
     texts = [(o, " ".join(map(str, p))) for o, p in zip(owners, passages)]
     assert [len(f) for f in found] == [gone for _, _, gone, _ in expected(texts, window)]
