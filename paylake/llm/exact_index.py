@@ -30,24 +30,32 @@ class DigestIndex:
 
         A null text counts as empty. Of equal texts in one batch the largest
         doc_id stays; a text that an earlier batch brought keeps that one's
-        doc_id. Rows without a doc_id stay only if no equal text has one.
+        doc_id. Rows without a doc_id stay only if no equal text has one, and
+        repeated rows with the doc_id that stays all stay.
         """
         digests = stored(docs.select(
             F.col("doc_id").cast("long"), F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")), "digests")
-        texts = stored(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest_groups")
-        known = self.spark.table(self.table)
-        new = texts.join(known.hint("merge"), "digest", "left_anti").select("digest", "keep_id")
-        new.repartition(self.buckets, "digest").write.mode("append").insertInto(self.table)
+        texts = digests.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count("*").alias("group_size"))
+        known = self.spark.table(self.table).withColumn("known", F.lit(True))
+        # One merge of the buckets tells both what each known text keeps and which texts are new.
+        met = stored(texts.join(known.hint("merge"), "digest", "left").select(
+            "digest", "group_size", "known", F.when(F.col("known"), F.col("keep_id")).otherwise(F.col("last_id")).alias("keep_id")), "digests_met")
+        # Rows are dealt by the number of their bucket, so that a batch adds one file to each.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        met.filter("known IS NULL").select("digest", "keep_id").repartition(self.buckets, bucket).write.mode("append").insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
-        # Read as a plain table here, so that adaptive execution may split a digest that many documents share.
-        index = self.spark.read.schema(known.schema).parquet(self.path)
-        kept = stored(texts.select("digest", "group_size").join(index, "digest"), "digest_kept")
-        return digests.join(kept, "digest")
+        return digests.join(met.select("digest", "group_size", "keep_id"), "digest")
+
+    def close(self) -> None:
+        """Forget the table's name in this session; the index itself stays."""
+        self.spark.sql(f"DROP TABLE {self.table}")
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stays for its text, the size of its group, and whether it stays itself."""
     index = DigestIndex(spark, run_dir(spark, "digest_index"))
-    return index.add(load(spark, tables_dir, "documents")).select(
+    found = index.add(load(spark, tables_dir, "documents"))
+    index.close()
+    return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
