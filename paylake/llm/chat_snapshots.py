@@ -46,22 +46,20 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(turns: DataFrame, keep: DataFrame) -> DataFrame:
-    """``conv_id, part, n_turns, snapshots, text``: the kept conversations in chat markup.
+    """``conv_id, n_turns, snapshots, text``: the kept conversations in chat markup, one row each.
 
-    A conversation is one row; one with turn numbers beyond ``BLOCK`` continues
-    in further parts. Missing roles and texts render as empty. An opening marker
-    inside a text gets a space, so that no text can start a turn.
+    Missing roles and texts render as empty. An opening marker inside a text gets a
+    space, so that no text can start a turn. Rows without a conv_id form one conversation.
     """
     plain = lambda c: F.replace(F.coalesce(F.col(c), F.lit("")), F.lit("<|"), F.lit("< |"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
     chosen = turns.alias("t").join(keep.alias("k"), F.expr("t.conv_id <=> k.conv_id"))
-    markup = F.concat(F.lit("<|im_start|>"), F.col("x.role"), F.lit("\n"), F.col("x.text"), F.lit("<|im_end|>\n"))
-    return (chosen.select("t.conv_id", "snapshots", F.floor(F.greatest(number, F.lit(0)) / BLOCK).alias("part"),
-                          F.struct(number.alias("turn"), plain("role").alias("role"), plain("text").alias("text")).alias("x"))
+    markup = F.concat(F.lit("<|im_start|>"), F.col("role"), F.lit("\n"), F.col("text"), F.lit("<|im_end|>\n"))
+    return (chosen.select("t.conv_id", "snapshots", number.alias("turn"), plain("role").alias("role"), plain("text").alias("text"))
             .distinct()
-            .select("conv_id", "snapshots", "part", F.struct("x.turn", "x.role", markup.alias("line")).alias("x"))
-            .groupBy("conv_id", "part").agg(F.max("snapshots").alias("snapshots"), F.array_sort(F.collect_list("x")).alias("x"))
-            .select("conv_id", "part", F.size("x").alias("n_turns"), "snapshots", F.array_join("x.line", "").alias("text")))
+            .select("conv_id", "snapshots", F.struct("turn", "role", markup.alias("line")).alias("x"))
+            .groupBy("conv_id").agg(F.max("snapshots").alias("snapshots"), F.array_sort(F.collect_list("x")).alias("x"))
+            .select("conv_id", F.size("x").alias("n_turns"), "snapshots", F.array_join("x.line", "").alias("text")))
 
 
 def run_chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

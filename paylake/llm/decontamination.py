@@ -28,14 +28,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def words_of(text: Column) -> Column:
+    """Letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
 def shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in order; of the whole text if it has fewer.
 
     Words are letters and digits in lower case. Null for a text without words.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     runs = lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(w, i, SHINGLE)))
-    return let(words, lambda w: F.when(F.size(w) > 0, runs(w)))
+    return let(words_of(text), lambda w: F.when(F.size(w) > 0, runs(w)))
 
 
 def fingerprint(hashes: str) -> Column:
@@ -44,16 +48,31 @@ def fingerprint(hashes: str) -> Column:
         2 * aggregate({hashes}, 0, (n, h) -> n + cast(shiftright(h, b) & 1 AS INT)) > size({hashes}), shiftleft(1L, b), 0L))""")
 
 
+def find_short_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where items too short for a shingle stand word for word; None if there are no such items."""
+    short = stored(items.select("item_id", words_of(F.col("text")).alias("w")).filter(F.size("w").between(1, SHINGLE - 1))
+                   .select("item_id", F.size("w").alias("size"), F.xxhash64("w").alias("run")).distinct(), "short_items")
+    sizes = [r[0] for r in short.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    runs = lambda w, n: F.transform(F.filter(F.sequence(F.lit(1), F.greatest(F.size(w), F.lit(1))), lambda i: i <= F.size(w) - n + 1),
+                                    lambda i: F.struct(F.lit(n).alias("size"), F.xxhash64(F.slice(w, i, n)).alias("run"), (i - 1).alias("position")))
+    spots = texts.select("a", "b", F.inline(let(words_of(F.col("text")), lambda w: F.flatten(F.array(*(runs(w, n) for n in sorted(sizes)))))))
+    return (spots.join(small_side(short), ["size", "run"]).groupBy("a", "b", "item_id")
+            .agg(F.lit(1.0).alias("similarity"), F.min("position").alias("position")))
+
+
 def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``a, b, item_id, similarity, position``: texts (by their 128-bit key) with an item in them.
 
     ``docs`` has text, ``items`` has item_id and text. One row for each text and
     item, for the best window; ``position`` counts its first shingle from 0.
     Texts and items that are null or without words match nothing. Items with
-    equal texts are all reported. An item of fewer than five words is only found
-    in a text that consists of it alone.
+    equal texts are all reported. An item of fewer than five words is found where a
+    text has just these words in a row.
     """
-    bench = stored(items.select("item_id", shingles(F.col("text")).alias("item")).filter("item IS NOT NULL").distinct()
+    long_items = items.filter(F.size(words_of(F.col("text"))) >= SHINGLE)
+    bench = stored(long_items.select("item_id", shingles(F.col("text")).alias("item")).distinct()
                    .withColumn("print", fingerprint("item")), "benchmark_items")
     anchors = small_side(stored(bench.select(F.size("item").alias("size"), F.posexplode("item").alias("offset", "shingle")).distinct(), "benchmark_shingles"))
 
@@ -84,10 +103,12 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     shared = (pairs.join(weights(windows, spot, "window"), spot)
               .join(weights(bench, ["item_id"], "item"), ["item_id", "shingle"])
               .groupBy(*spot, "item_id").agg(F.sum(F.least("window", "item")).alias("both")))
+    short = find_short_items(texts, items)
     held = shared.join(windows.select(*spot, F.size("window").alias("held")), spot)
-    return (held.withColumn("similarity", F.col("both") / (F.col("held") + F.col("size") - F.col("both")))
+    long = (held.withColumn("similarity", F.col("both") / (F.col("held") + F.col("size") - F.col("both")))
             .filter(F.col("similarity") >= similarity)
             .groupBy("a", "b", "item_id").agg(F.max("similarity").alias("similarity"), F.min_by("position", F.struct(-F.col("similarity"), "position")).alias("position")))
+    return long if short is None else long.unionByName(short)
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -92,6 +92,22 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert got[2].text.startswith("<|im_start|>user\nhi<|im_end|>\n") and got[2].text.count("<|im_end|>") == 4
 
 
+def test_long_conversations_are_one_row(spark):
+    # Made-up chat turns; the second conversation stops before the end of the first.
+    rows = [(c, n, "user" if n % 2 == 0 else "assistant", f"turn {n}") for c, turns in ((1, 1200), (2, 1100)) for n in range(turns)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat_snapshots.render(turns, chat_snapshots.maximal_conversations(turns)).collect()
+    assert [(r.conv_id, r.n_turns) for r in got] == [(1, 1200)]
+    assert got[0].text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for c, _, role, text in rows if c == 1)
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    texts = [*ODD, " ".join([*prose(1, 300), "What is LOVE?", *prose(2, 50)]), "what is", "what is love", " ".join(["love", "is", "what"] * 9)]
+    bench = spark.createDataFrame([(1, "What is love"), (2, "love"), (3, "unheard of"), (4, " ".join(prose(9, 50)))], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.similarity, r.position) for r in decontamination.contaminated(documents(spark, texts), bench).collect()}
+    assert got == {(9, 1, 1.0, 300), (9, 2, 1.0, 302), (11, 1, 1.0, 0), (11, 2, 1.0, 2), (12, 2, 1.0, 0)}
+
+
 def test_benchmark_items_are_found_also_edited(spark):
     items = [prose(100 + n, 60) for n in range(3)]
     edited = [*items[1][:30], "other", *items[1][31:]]
@@ -208,6 +224,23 @@ def test_digest_index_keeps_earlier_texts(spark):
     assert sorted((r.doc_id, r.keep_id) for r in again) == [(0, 0), (1, 2)]
 
 
+def test_digest_index_over_many_batches(spark):
+    """Equal to a dictionary of texts; every batch adds one file to a bucket at most, however many tasks there are."""
+    rng, kept, path = random.Random(8), {}, run_dir(spark, "test_index")
+    for batch in range(3):
+        index = exact_index.DigestIndex(spark, path, buckets=4)
+        rows = [(rng.choice([None, *range(50)]), rng.choice([None, "", "a ", " a", *(f"text {k}" for k in range(30 * batch + 30))])) for _ in range(60)]
+        got = index.add(spark.createDataFrame(rows, "doc_id long, text string").repartition(9)).collect()
+        index.close()
+        for text in {t or "" for _, t in rows} - kept.keys():
+            kept[text] = max((d for d, t in rows if (t or "") == text and d is not None), default=None)
+        sizes = [sum((t or "") == (text or "") for _, t in rows) for _, text in rows]
+        want = [(d, kept[t or ""], n, hashlib.sha256((t or "").encode()).digest()) for (d, t), n in zip(rows, sizes)]
+        order = lambda row: tuple(map(str, row))
+        assert sorted(((r.doc_id, r.keep_id, r.group_size, bytes(r.digest)) for r in got), key=order) == sorted(want, key=order)
+        assert len(spark.read.parquet(path).inputFiles()) <= 4 * (batch + 1)
+
+
 def test_boilerplate_lines_go_and_copies_stay(spark):
     own = lambda n: [" ".join(prose(50 * n + k, 9)) for k in range(4)]
     texts = ["\n".join([*own(n), f"Page {n} of the annual report"]) for n in range(9)] + ["\n".join(own(77))] * 9 + ODD
