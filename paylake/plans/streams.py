@@ -8,6 +8,8 @@ micro-batch trigger against the message bus or the landing folder.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,6 +21,7 @@ from paylake.sources import feeds
 from paylake.sources.schemas import ACCOUNT_CHANGE_COLUMNS, ACCOUNT_COLUMNS, FX_COLUMNS, LEDGER_COLUMNS, schema_of
 from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import table_path
+from paylake.streaming import compaction
 from paylake.streaming import ingest as ing
 from paylake.streaming import state as st
 
@@ -105,6 +108,23 @@ def run_ingest_bond_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_result(spark, tables_dir, "bond-prices-raw", "bond_prices", _cols("bond-prices-raw"))
 
 
+# The time that gives a row of an ingested table its day.
+INGESTED_TABLES = {
+    "raw_transactions": "booking_timestamp", "settlement_status": "booking_timestamp", "accounts": "last_updated",
+    "account_balances": "snapshot_date", "fraud_scores": "evaluated_at", "kyc_verdicts": "verified_at", "merchants": None,
+    "fx_rates": "rate_ts", "bond_prices": "price_ts",
+}
+
+
+def run_compact_ingested_tables(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Ingest what is new of all feeds under one root, then merge the small files of every table and day."""
+    out = out_root or run_dir(spark, "lake")
+    for topic in feeds.FEEDS:
+        ingest(spark, tables_dir, topic, out)
+    reports = [compaction.compact(spark, out, table, column) for table, column in INGESTED_TABLES.items()]
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
 def run_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed message of the eight feeds once, decoded in one pass over the envelopes."""
     from paylake.sources.tables import Lake

@@ -1,10 +1,10 @@
 """Checkpointed ingest of message-bus feeds into lake tables.
 
 One streaming query per feed: read envelopes, keep the feed's topic, drop
-redeliveries of a (partition, offset) with bounded state (a watermark on the
-broker time), then per micro-batch decode once and write
+messages whose (partition, offset) an earlier batch brought, then per micro-batch
+decode once and write
 
-* the valid rows to each target table (``<table>/batch=<id>/...``),
+* the valid rows to each target table (``<table>/topic=<feed>/run=<query>/batch=<id>/...``),
 * the malformed messages to the dead-letter table with payload and reason,
 * one manifest row per topic partition (offset range, count, checksum).
 
@@ -18,12 +18,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from paylake.sources import feeds
 from paylake.sources.schemas import schema_of
+from paylake.streaming.compaction import read_table
 
 TRIGGERS = {
     "transactions-raw": "5 minutes",
@@ -130,20 +131,36 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     w.parquet(path)
 
 
-def first_deliveries(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+def run_of(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint gives its query. A new checkpoint counts its batches from 0 again, under another id."""
+    return spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """``kafka_partition, block, first_offset, last_offset``: the offsets of distinct messages as unbroken ranges within blocks."""
+    block = F.floor(F.col("kafka_offset") / OFFSETS_PER_FILE).alias("block")
+    rank = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset"))
+    return (messages.select("kafka_partition", "kafka_offset", block).withColumn("island", F.col("kafka_offset") - rank)
+            .groupBy("kafka_partition", "block", "island").agg(F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"))
+            .drop("island"))
+
+
+def first_deliveries(batch: DataFrame, seen_path: str, run: str, batch_id: int) -> DataFrame:
     """The messages of a micro-batch that no earlier batch brought, each once, however late they are.
 
-    ``seen_path`` holds the offsets of every batch. Only those from the batch's smallest offset
-    on are read, which are few unless messages are delivered again.
+    ``seen_path`` holds the offsets of every batch as ranges, a few rows for each. A message
+    only meets those of its own partition and block of offsets.
     """
-    key = ["kafka_partition", "kafka_offset"]
-    fresh = batch.dropDuplicates(key)
+    fresh = batch.dropDuplicates(["kafka_partition", "kafka_offset"])
     try:
         seen = batch.sparkSession.read.parquet(seen_path)
     except AnalysisException:
         return fresh
-    least = batch.agg(F.min("kafka_offset")).first()[0]
-    return fresh.join(seen.filter((F.col("batch") < batch_id) & (F.col("kafka_offset") >= least)).select(*key), key, "left_anti")
+    # An interrupted attempt of this very batch doesn't count.
+    earlier = seen.filter((F.col("run") != run) | (F.col("batch") < batch_id)).alias("s")
+    block = F.floor(F.col("m.kafka_offset") / OFFSETS_PER_FILE)
+    return fresh.alias("m").join(earlier, (F.col("m.kafka_partition") == F.col("s.kafka_partition")) & (block == F.col("s.block"))
+                                 & F.col("m.kafka_offset").between(F.col("s.first_offset"), F.col("s.last_offset")), "left_anti")
 
 
 def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root: str, checkpoint: str,
@@ -155,25 +172,27 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
     seen_path = f"{out_root}/offsets/topic={topic}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        manifest_path = f"{out_root}/manifests/topic={topic}/batch={batch_id}"
+        run = run_of(spark, checkpoint)
+        place = f"topic={topic}/run={run}/batch={batch_id}"
+        manifest_path = f"{out_root}/manifests/{place}"
         if _committed(spark, manifest_path):
             return  # a replay of a batch whose writes all completed: nothing to redo
         batch.persist()
         try:
             if batch.isEmpty():
                 return
-            decoded = feeds.decode(first_deliveries(batch, seen_path, batch_id), topic).withColumn("ingest_timestamp", F.current_timestamp())
+            decoded = feeds.decode(first_deliveries(batch, seen_path, run, batch_id), topic).withColumn("ingest_timestamp", F.current_timestamp())
             decoded.persist()
             valid = decoded.filter(F.col("_reason").isNull())
             for name, source in DERIVED.get(topic, {}).items():
                 valid = valid.withColumn(name, F.col(source))
             for t in spec_targets:
                 out = valid.select(*t.columns, *[fn().alias(name) for name, fn in t.partitions.items()])
-                _write_batch(out, f"{out_root}/{t.name}/topic={topic}/batch={batch_id}", list(t.partitions))
+                _write_batch(out, f"{out_root}/{t.name}/{place}", list(t.partitions))
             dead = decoded.filter(F.col("_reason").isNotNull()).select(
                 "topic", "kafka_partition", "kafka_offset", "payload", F.col("_reason").alias("reason"), "broker_ts")
-            _write_batch(dead, f"{out_root}/dead_letters/topic={topic}/batch={batch_id}", [])
-            _write_batch(decoded.select("kafka_partition", "kafka_offset"), f"{seen_path}/batch={batch_id}", [])
+            _write_batch(dead, f"{out_root}/dead_letters/{place}", [])
+            _write_batch(offset_ranges(decoded), f"{out_root}/offsets/{place}", [])
             first = spec_targets[0]
             # The manifest is written last; its presence marks the batch as committed.
             _write_batch(manifest_rows(valid.select(*first.columns), topic, batch_id, schema_version),
@@ -191,8 +210,8 @@ def ingest_feed(spark: SparkSession, envelopes: DataFrame, topic: str, out_root:
 
 
 def read_target(spark: SparkSession, out_root: str, table: str, columns) -> DataFrame:
-    """A table written by ingest, without the batch and layout folders' columns. Two feeds may fill one table."""
-    return spark.read.option("mergeSchema", True).parquet(f"{out_root}/{table}").select(*columns)
+    """A table written by ingest, compacted or not, without the batch and layout folders' columns."""
+    return read_table(spark, out_root, table, list(columns)).drop("_file")
 
 
 def read_manifests(spark: SparkSession, out_root: str, topic: str) -> DataFrame:
