@@ -19,7 +19,6 @@ from paylake.plans import lake as lake_plans
 from paylake.session import ensure_utc, run_dir
 from paylake.sources import feeds
 from paylake.sources.schemas import ACCOUNT_CHANGE_COLUMNS, ACCOUNT_COLUMNS, FX_COLUMNS, LEDGER_COLUMNS, schema_of
-from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import table_path
 from paylake.streaming import compaction
 from paylake.streaming import ingest as ing
@@ -138,13 +137,12 @@ def run_batch_manifest(spark: SparkSession, tables_dir: str, schema_version: str
     return ing.whole_manifest(ing.read_manifests(spark, out, "transactions-raw"))
 
 
-def _upsert(spark, tables_dir, table, keys, order, keep_last, columns, name) -> DataFrame:
-    out = run_dir(spark, name)
-    q = st.upsert_stream(spark, table_stream(spark, tables_dir, table).select(*columns), f"{out}/state",
-                         f"{out}/checkpoint", keys, order, keep_last)
-    q.awaitTermination()
+def _upsert(spark, tables_dir, table, keys, order, keep_last, columns, name, out_root=None) -> DataFrame:
+    out, merge = out_root or run_dir(spark, name), st.winner(keys, order, keep_last)
+    source = table_stream(spark, tables_dir, table).select(*columns)
+    st.state_stream(spark, source, f"{out}/state", f"{out}/checkpoint", keys, merge, merge).awaitTermination()
     try:
-        return st.read_state(spark, f"{out}/state", columns)
+        return st.read_state(spark, f"{out}/state", keys, merge).select(*columns)
     except AnalysisException:
         return spark.createDataFrame([], schema_of(table)).select(*columns)
 
@@ -174,69 +172,37 @@ def run_current_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.filter("_op <> 'D'").select(*ACCOUNT_COLUMNS)
 
 
-def _append_stream(spark, stream: DataFrame, name: str) -> DataFrame:
-    out = run_dir(spark, name)
-    q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/table")
-
-
-def run_stream_hourly_velocity(spark: SparkSession, tables_dir: str, more_than: int = 3) -> DataFrame:
-    """Streaming customer-hour velocity, emitted once the hour is complete. When the input ends,
-    the hours the stream has not closed (past its final watermark) are closed in one batch pass,
-    so the result covers the whole stream with every hour once."""
-    import datetime as dt
-
-    out = run_dir(spark, "stream_hourly_velocity")
-    stream = st.hourly_velocity_stream(table_stream(spark, tables_dir, "payments"), more_than)
-    q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    progress = q.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    closed_until = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else None
-    # Hours whose window ends after the final watermark are still open: close them now. One more
-    # hour is recomputed in batch (and dropped from the stream output) so the boundary is safe.
-    open_from = None if closed_until is None else (
-        closed_until.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=1))
-    from paylake.sources.tables import Lake
-
-    flush = st.hourly_velocity_open_hours(Lake(spark, tables_dir).payments, open_from, more_than)
-    save_parquet(flush, f"{out}/final_hours")
-    emitted = spark.read.parquet(f"{out}/table")
-    if open_from is not None:
-        emitted = emitted.filter(F.col("transaction_hour") < F.lit(open_from))
-    return emitted.unionByName(spark.read.parquet(f"{out}/final_hours"))
-
-
-def run_settled_fx_ticks_stream(spark: SparkSession, tables_dir: str, grace: int = 600) -> DataFrame:
-    """Streaming settled ticks: each (pair, time) emitted once its grace period has passed, with its
-    latest received version. When the input ends, ticks still inside the grace period are
-    settled in one batch pass, so every (pair, time) appears once."""
-    import datetime as dt
-
-    from paylake.operators.market import settled_ticks
-
-    out = run_dir(spark, "settled_fx_ticks")
-    stream = st.settled_ticks_stream(table_stream(spark, tables_dir, "fx_ticks"), grace)
-    q = (stream.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    mark = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
-    # Ticks at or after the final watermark (less a margin) are settled in batch instead.
-    open_from = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) - dt.timedelta(seconds=grace) if mark else None
-    from paylake.sources.tables import Lake
+def run_stream_hourly_velocity(spark: SparkSession, tables_dir: str, more_than: int = 3, out_root: str | None = None) -> DataFrame:
+    """Busy customer hours of the payments stream: every hour once, with all its payments however late they came.
 
-    ticks = Lake(spark, tables_dir).fx_ticks
-    if open_from is not None:
-        ticks = ticks.filter(F.col("tick_ts") >= F.lit(open_from))
-    far_future = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
-    save_parquet(settled_ticks(ticks, far_future, 0), f"{out}/final_ticks")
-    emitted = spark.read.parquet(f"{out}/table")
-    if open_from is not None:
-        emitted = emitted.filter(F.col("tick_ts") < F.lit(open_from))
-    return emitted.unionByName(spark.read.parquet(f"{out}/final_ticks"))
+    Hours that are complete are appended to the table ``emitted`` below the output
+    root. Running it again with the same root takes in new payments and emits no hour twice;
+    a payment later than that still counts in the rows returned.
+    """
+    out = out_root or run_dir(spark, "stream_hourly_velocity")
+    st.state_stream(spark, table_stream(spark, tables_dir, "payments"), f"{out}/state", f"{out}/checkpoint", st.VELOCITY_KEYS,
+                    st.hourly_sums, st.add_hourly_sums).awaitTermination()
+    try:
+        sums = st.read_state(spark, f"{out}/state", st.VELOCITY_KEYS, st.add_hourly_sums)
+    except AnalysisException:
+        return st.busy_hours(st.hourly_sums(spark.createDataFrame([], schema_of("payments"))), more_than)
+    hours = st.busy_hours(sums, more_than)
+    st.append_new(st.complete_hours(hours, sums), f"{out}/emitted", [*st.CUSTOMER, "transaction_hour"])
+    return hours
+
+
+def run_settled_fx_ticks_stream(spark: SparkSession, tables_dir: str, grace: int = 600, out_root: str | None = None) -> DataFrame:
+    """Latest received version of every FX tick of the stream, however late it came.
+
+    A tick is settled when a tick at least ``grace`` seconds newer has come. Settled ticks are
+    appended to the table ``emitted`` below the output root, each pair and time once.
+    """
+    out = out_root or run_dir(spark, "settled_fx_ticks")
+    keys, columns = ["currency_pair", "tick_ts"], ["currency_pair", "tick_ts", "rate", "source", "received_at"]
+    ticks = _upsert(spark, tables_dir, "fx_ticks", keys, ["received_at", "rate", "source"], True, columns, "settled_fx_ticks", out)
+    settled = ticks.filter(F.col("tick_ts") <= F.lit(ticks.agg(F.max("tick_ts")).first()[0]) - F.expr(f"INTERVAL {int(grace)} SECONDS"))
+    st.append_new(settled, f"{out}/emitted", keys)
+    return ticks
 
 
 # ---------------------------------------------------------------- reference SQL
