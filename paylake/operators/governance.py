@@ -259,25 +259,25 @@ def erasure_matches(requests: DataFrame, df: DataFrame, email: str, kyc: str) ->
     return req.join(rows, (req["_re"] == rows["_de"]) & (req["_rk"] == rows["_dk"]))
 
 
-def erase_subjects(requests: DataFrame, tables: Sequence[tuple[str, DataFrame, str, str]]
-                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The erasure log (rows removed per request and table) and each table without the matched rows.
+def erasure_keys(requests: DataFrame) -> DataFrame:
+    """The distinct normalised (email, KYC id) pairs to erase; requests with a null match nobody."""
+    return requests.select(norm("email").alias("_re"), norm("kyc_id").alias("_rk")).dropna().distinct()
 
-    ``tables`` holds (log column, table, email column, KYC column).
-    """
-    keys = requests.select(norm("email").alias("_re"), norm("kyc_id").alias("_rk")).filter(
-        F.col("_re").isNotNull() & F.col("_rk").isNotNull()).distinct()
+
+def belongs_to_request(email: str, kyc: str) -> Column:
+    """Whether a row belongs to a pair of :func:`erasure_keys`."""
+    return (norm(email) == F.col("_re")) & (norm(kyc) == F.col("_rk"))
+
+
+def erasure_log(requests: DataFrame, tables: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Rows to remove per request and table. ``tables`` holds (log column, table, email column, KYC column)."""
     log = requests.select("email", "kyc_id").distinct()
-    kept: dict[str, DataFrame] = {}
     for log_col, df, email, kyc in tables:
         counts = (erasure_matches(requests, df, email, kyc).groupBy("email", "kyc_id")
                   .agg(F.count(F.lit(1)).alias(log_col)))
         log = log.join(counts, ["email", "kyc_id"], "left").withColumn(
             log_col, F.coalesce(F.col(log_col), F.lit(0)).cast("long"))
-        tagged = df.withColumn("_de", norm(email)).withColumn("_dk", norm(kyc))
-        kept[log_col] = tagged.join(keys, (tagged["_de"] == keys["_re"]) & (tagged["_dk"] == keys["_rk"]),
-                                    "left_anti").drop("_de", "_dk")
-    return log, kept
+    return log
 
 
 def audit_report(ops: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from paylake.plans.sqltext import pct_of
 from paylake.session import run_dir
 from paylake.sources.sinks import save_parquet
 from paylake.sources.tables import Lake, read_table
+from paylake.sources.versions import remove_rows
 
 NOW = d.NOW
 LAKE_TABLES = {
@@ -93,29 +96,35 @@ def run_transaction_retention(spark: SparkSession, tables_dir: str, now=NOW) ->
     return gov.transaction_expiry(lake.ledger_txns, lake.fraud_scores, now)
 
 
+ERASED_TABLES = {"payments_deleted": "payments", "risk_profiles_deleted": "risk_profiles", "account_changes_deleted": "account_updates"}
+
+
 def erase(spark: SparkSession, tables_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Erase the requested people from payments, risk profiles and the account history.
+    """Erase the requested people from payments, risk profiles and the account history; returns this run's log.
 
-    Each table is rewritten without the matched rows (history included, so no
-    past version brings a person back) and the erasure log is appended.
+    Only files that hold rows of theirs are rewritten. The new versions are published
+    below ``out_dir``: with ``tables_dir`` itself every later job reads the cleaned tables,
+    with another folder those that open ``Lake(spark, tables_dir, out_dir)``. The log
+    keeps when each person first asked (``requested_at`` of the requests, if given).
     """
-    lake = Lake(spark, tables_dir)
-    out = out_dir or run_dir(spark, "erasure")
-    log, kept = gov.erase_subjects(requests, [
-        ("payments_deleted", lake.payments, "customer_email", "customer_kyc_id"),
-        ("risk_profiles_deleted", lake.risk_profiles, "customer_email", "customer_kyc_id"),
-        ("account_changes_deleted", lake.account_updates, "customer_email", "customer_kyc_id"),
-    ])
-    for col, name in (("payments_deleted", "payments"), ("risk_profiles_deleted", "risk_profiles"),
-                      ("account_changes_deleted", "account_updates")):
-        save_parquet(kept[col], f"{out}/{name}")
-    log.withColumn("requested_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/erasure_log")
-    return spark.read.parquet(f"{out}/erasure_log").drop("requested_at")
+    out = (out_dir or run_dir(spark, "erasure")).rstrip("/")
+    lake, run = Lake(spark, tables_dir, out), uuid.uuid4().hex
+    person = ("customer_email", "customer_kyc_id")
+    log = gov.erasure_log(requests, [(column, getattr(lake, name), *person) for column, name in ERASED_TABLES.items()])
+    asked = requests if "requested_at" in requests.columns else requests.withColumn("requested_at", F.lit(None).cast("timestamp"))
+    asked = asked.groupBy("email", "kyc_id").agg(F.min("requested_at").alias("requested_at")).alias("a")
+    same = F.expr("l.email <=> a.email AND l.kyc_id <=> a.kyc_id")
+    # Counted and written before the rows are gone.
+    (log.alias("l").join(asked, same).select("l.*", "a.requested_at", F.current_timestamp().alias("erased_at"), F.lit(run).alias("run"))
+     .write.mode("append").parquet(f"{out}/erasure_log"))
+    for name in ERASED_TABLES.values():
+        remove_rows(read_table(spark, tables_dir, name), out, name, gov.erasure_keys(requests), gov.belongs_to_request(*person))
+    return spark.read.parquet(f"{out}/erasure_log").filter(F.col("run") == run).select("email", "kyc_id", *ERASED_TABLES)
 
 
 def run_erase_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase everyone who asked for it in the table of erasure requests."""
-    return erase(spark, tables_dir, read_table(spark, tables_dir, "erasure_requests").select("email", "kyc_id"))
+    return erase(spark, tables_dir, read_table(spark, tables_dir, "erasure_requests"))
 
 
 _NORMAL = {c: sql_norm(c) for c in ("email", "kyc_id", "t.customer_email", "t.customer_kyc_id")}

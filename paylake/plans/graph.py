@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from paylake.operators import graph as g
 from paylake.operators import identity as ident
 from paylake.plans import defaults as d
 from paylake.session import run_dir
-from paylake.sources.sinks import save_parquet, save_text
+from paylake.sources.sinks import append_parquet, save_parquet, save_text
 from paylake.sources.tables import Lake
 
 BASE, VOCAB, NOW, SINCE = d.IRI_BASE, d.VOCAB, d.NOW, d.CHURN_SINCE
@@ -204,11 +206,15 @@ def run_link_audit(spark: SparkSession, tables_dir: str, base=BASE, hex_len: int
 
 
 def run_churn_refresh(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOCAB, now=NOW, since=SINCE,
-                      min_score: float = 0.8, n: int = 50) -> DataFrame:
+                      min_score: float = 0.8, n: int = 50, out_root: str | None = None) -> DataFrame:
     """Scheduled churn run: rebuild and publish the graph, export N-Triples, then compute the churn
-    list and its summary from the stored graph and write both."""
-    lake = Lake(spark, tables_dir)
-    out = run_dir(spark, "churn_refresh")
+    list and its summary from the stored graph and write both.
+
+    Every run has a folder of its own below the output root. It counts as the latest one
+    when all of it is written.
+    """
+    lake, root = Lake(spark, tables_dir), out_root or run_dir(spark, "churn_refresh")
+    out = f"{root}/{uuid.uuid4().hex}"
     triples = _graph(lake, base, vocab, now)
     g.write_triples(triples, f"{out}/store")
     stored = g.read_triples(spark, f"{out}/store")
@@ -218,9 +224,23 @@ def run_churn_refresh(spark: SparkSession, tables_dir: str, base=BASE, vocab=VOC
     save_parquet(churn, f"{out}/churn_list")
     listed = spark.read.parquet(f"{out}/churn_list")
     save_parquet(ch.churn_summary(listed), f"{out}/churn_summary")
+    append_parquet(spark.range(1).select(F.lit(out).alias("folder"), F.current_timestamp().alias("finished_at")), f"{root}/finished")
     return listed.select(*ch.CHURN_COLUMNS)
 
 
+def stored_churn_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The summary written by the latest finished churn run below ``root``."""
+    latest = spark.read.parquet(f"{root}/finished").orderBy(F.desc("finished_at")).first()
+    return spark.read.parquet(f"{latest.folder}/churn_summary")
+
+
+def run_churn_refresh_summary(spark: SparkSession, tables_dir: str, out_root: str | None = None, **parameters) -> DataFrame:
+    """Do the scheduled churn run and read back the summary that it stored."""
+    root = out_root or run_dir(spark, "churn_refresh")
+    run_churn_refresh(spark, tables_dir, out_root=root, **parameters)
+    return stored_churn_summary(spark, root)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _ciri(email: str, kyc: str) -> str:

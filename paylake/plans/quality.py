@@ -168,11 +168,8 @@ def run_reconcile_counts(spark: SparkSession, tables_dir: str, start=d.PERIOD_ST
 
 
 def run_sustained_alerts(spark: SparkSession, tables_dir: str, start=d.PERIOD_START, end=d.PERIOD_END) -> DataFrame:
-    """Alerts over per-minute series of the event log: stale tables, check failures, slow queries, errors."""
-    ops = Lake(spark, tables_dir).ops_log
-    window = ops.filter((F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(end)))
-    series = slo.alert_series(window).join(slo.freshness_series(ops, start, end), ["domain", "ts"], "full_outer")
-    return slo.sustained_alerts(series)
+    """Breaches that lasted: stale tables, consumer lag, failing checks, slow queries and ingest errors."""
+    return slo.service_alerts(Lake(spark, tables_dir).ops_log, start, end)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from paylake.functions.masking import hash_mask, partial_mask
 from paylake.operators import governance as gov
 from paylake.plans import governance as p
+from paylake.sources.tables import Lake
+from paylake.sources.versions import newest_version
 from tests.oracle import assert_same
 
 CASES = [
@@ -92,13 +95,30 @@ def test_masked_view_only_masks_external_roles(spark, small_dir):
     assert spark.catalog.tableExists("transaction_feed_fraud_team")
 
 
-def test_erasure_rewrites_tables(spark, small_dir, tmp_path):
-    requests = spark.read.parquet(f"{small_dir}/bank_customers.parquet").limit(3).select("email", "kyc_id")
-    log = p.erase(spark, small_dir, requests, out_dir=str(tmp_path))
-    total = log.groupBy().sum("payments_deleted").first()[0]
-    before = spark.read.parquet(f"{small_dir}/payments.parquet").count()
-    after = spark.read.parquet(str(tmp_path / "payments")).count()
-    assert before - after == total > 0
+def test_erasure_rewrites_only_files_with_matches(spark, small_dir, tmp_path):
+    """Two erasures one after the other; every later read of the folder sees the cleaned tables."""
+    folder = str(tmp_path)
+    for name in p.ERASED_TABLES.values():
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        rows.repartitionByRange(8, "customer_email").write.parquet(f"{folder}/{name}.parquet")
+    people = spark.read.parquet(f"{small_dir}/payments.parquet").select(F.col("customer_email").alias("email"), F.col("customer_kyc_id").alias("kyc_id")).dropna().distinct().orderBy("email")
+    first, last = people.limit(2), people.orderBy(F.desc("email")).limit(1)
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.glob("*.parquet/*.parquet")}
+    before, gone = files(), []
+    for requests in (first, last):
+        counts = {name: getattr(Lake(spark, folder), name).count() for name in p.ERASED_TABLES.values()}
+        log = p.erase(spark, folder, requests, out_dir=folder)
+        assert log.count() == requests.count()
+        for column, name in p.ERASED_TABLES.items():
+            assert getattr(Lake(spark, folder), name).count() == counts[name] - log.agg(F.sum(column)).first()[0]
+        gone.append(log.agg(F.sum("payments_deleted")).first()[0])
+    assert min(gone) > 0 and files() == before
+    payments, version = spark.read.parquet(f"{folder}/payments.parquet"), newest_version(spark, folder, "payments")
+    matched = payments.join(gov.erasure_keys(first.union(last)), gov.belongs_to_request("customer_email", "customer_kyc_id"), "left_semi").select("_metadata.file_path").distinct()
+    originals = {f for f in version.replaced if "/rewritten/" not in f}
+    assert originals == {r[0] for r in matched.collect()} and len(originals) < len(list(tmp_path.glob("payments.parquet/*.parquet")))
+    again = p.erase(spark, folder, first.union(last), out_dir=folder)
+    assert again.agg(F.sum("payments_deleted")).first()[0] == 0
 
 
 def test_transaction_expiry_exceptions(spark):

@@ -117,6 +117,14 @@ def test_churn_through_graph_equals_tables(spark, small_dir):
     assert direct
 
 
+def test_stored_churn_summary_is_that_of_the_latest_run(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    first = spark_rows(p.run_churn_refresh_summary(spark, small_dir, out_root=root, n=3))
+    assert sorted(map(str, first)) == sorted(map(str, spark_rows(p.stored_churn_summary(spark, root))))
+    assert_same(p.run_churn_refresh_summary(spark, small_dir, out_root=root), small_dir, p.CHURN_SUMMARY_SQL, min_rows=2)
+    assert_same(p.stored_churn_summary(spark, root), small_dir, p.CHURN_SUMMARY_SQL)
+
+
 def test_missing_domain_fails_federated_match(spark):
     t = spark.createDataFrame([("accounts", "s", "p", "o", "iri", None)], ", ".join(f"{c} string" for c in g.TRIPLE_COLUMNS))
     with pytest.raises(ValueError, match="not available"):

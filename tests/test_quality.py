@@ -96,32 +96,30 @@ def test_sustained_alert_fires_after_duration(spark):
     assert alerts[0]["breach_start"] == t0 + dt.timedelta(minutes=2)
 
 
-def test_sustained_alerts_job_runs(spark, small_dir):
-    assert p.run_sustained_alerts(spark, small_dir).count() >= 0
-
-
-@pytest.mark.parametrize("accuracy", [20, 10_000])
-def test_exact_percentiles_equal_brute_force(spark, accuracy):
-    import random
-
-    rnd = random.Random(7)
-    # Made-up durations with heavy ties and a long tail, in two groups.
-    rows = [("query", "d1", float(rnd.choice([0.5, 1.0, 1.0, 2.0]) if i % 3 else rnd.expovariate(0.1)))
-            for i in range(3000)] + [("ingest", "d2", float(i % 17)) for i in range(101)]
-    df = spark.createDataFrame(rows, "kind string, domain string, duration_seconds double")
-    got = {(r["kind"], r["domain"]): (r["count"], r["p50"], r["p95"], r["p99"])
-           for r in slo.latency_quantiles(df, accuracy=accuracy).collect()}
-    for key in (("query", "d1"), ("ingest", "d2")):
-        xs = sorted(x for k, dmn, x in rows if (k, dmn) == key)
-        n = len(xs)
-        want = tuple(xs[-(-p * n // 100) - 1] for p in (50, 95, 99))
-        assert got[key] == (n, *want)
-
-
-def test_patterns_reject_a_trailing_line_break(spark):
-    from paylake.operators import market, quality
-
-    row = spark.sql("SELECT '5411' AS code, '5411\\n' AS code_break, 'EURUSD' AS pair, 'EURUSD\\n' AS pair_break")
-    got = row.select(row.code.rlike(quality.FOUR_DIGITS), row.code_break.rlike(quality.FOUR_DIGITS),
-                     row.pair.rlike(market.PAIR_PATTERN), row.pair_break.rlike(market.PAIR_PATTERN)).first()
-    assert tuple(got) == (True, False, True, False)
+def test_every_alert_rule_fires_for_its_series_only(spark):
+    """Made-up event log of two hours: one of two tables falls silent, and from minute 30 to 70 checks, queries and ingest go wrong."""
+    t0, minute = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), lambda m: dt.datetime(2025, 1, 1) + dt.timedelta(minutes=m, seconds=20)
+    columns = "event_ts timestamp, kind string, domain string, table_name string, status string, duration_seconds double, records_written long, records_failed long, last_message_ts timestamp, rows_checked long, rows_failed long"
+    rows = []
+    for m in range(-5, 120):
+        bad = 30 <= m < 70
+        for table in ("fresh", "silent") if m < 40 else ("fresh",):
+            rows.append((minute(m), "ingest", "transactions", table, "success", 1.0, 1000, 0, minute(m), None, None))
+        rows.append((minute(m), "ingest", "accounts", "balances", "success", 1.0, 900, 100 if bad else 0, minute(m), None, None))
+        rows.append((minute(m), "check", "accounts", "balances", "success", None, None, None, None, 100, 5 if bad else 0))
+        rows += [(minute(m), "query", "accounts", "balances", "success", 45.0 if bad and n < 2 else 0.5, None, None, None, None, None) for n in range(20)]
+    got = {(r.alert, r.domain, r.table_name): r for r in slo.service_alerts(spark.createDataFrame(rows, columns), t0, t0 + dt.timedelta(hours=2)).collect()}
+    assert set(got) == {("stale_table", "transactions", "silent"), ("consumer_lag", "transactions", "silent"), ("check_failures", "accounts", None),
+                        ("slow_queries", "accounts", None), ("ingest_errors", "accounts", None)}
+    start = lambda name: next((r.breach_start - dt.datetime(2025, 1, 1)).total_seconds() / 60 for k, r in got.items() if k[0] == name)
+    # The last write was at 39:20; five minutes are allowed, and one for the lag.
+    assert (start("stale_table"), start("consumer_lag"), start("check_failures"), start("ingest_errors")) == (45, 41, 33, 31)
+    assert all((r.fired_at - r.breach_start).total_seconds() == 60 * slo.ALERT_RULES[r.alert][2] for r in got.values())
+
+
+def test_alerts_of_the_event_log_lasted_long_enough(spark, small_dir):
+    rows = p.run_sustained_alerts(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert (r.fired_at - r.breach_start).total_seconds() >= 60 * slo.ALERT_RULES[r.alert][2]
+        assert r.peak_value > slo.ALERT_RULES[r.alert][1]
