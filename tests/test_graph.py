@@ -205,3 +205,15 @@ def test_fixture_triple_counts(spark):
         "compliance_status string, kyc_status string, fraud_flags_count int, last_review_date timestamp, "
         "next_review_date timestamp, review_notes string")
     assert g.risk_profile_triples(profiles, BASE, "v#", now).count() == 78
+
+
+def test_conflicting_and_repeated_rows_give_a_set(spark):
+    t0 = d.NOW.replace(tzinfo=None)
+    rows = [("T1", "a@x.io", "k", None, Decimal("1.00"), "failed", t0), (" t1", "a@x.io", "k", None, Decimal("1.00"), "executed", None),
+            ("T1", "a@x.io", "k", None, Decimal("1.00"), "failed", t0), (None, "a@x.io", "k", "C", Decimal("1.00"), "failed", t0)]
+    payments = spark.createDataFrame(rows, "transaction_id string, customer_email string, customer_kyc_id string, counterparty_id string, "
+                                           "amount decimal(15,2), status string, transaction_date timestamp")
+    got = [tuple(r) for r in g.transaction_triples(payments, BASE, "v#", d.NOW).collect()]
+    # Type, source, ingestion time, amount, date and debtor once; two ids as stored and two statuses.
+    assert len(got) == len(set(got)) == 10
+    assert {r[3] for r in got if r[2] == "v#transactionId"} == {"T1", " t1"}

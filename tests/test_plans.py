@@ -42,3 +42,12 @@ def test_day_partitioned_range_read_prunes_partitions(spark, small_dir, tmp_path
     t = hi.read_by_booking_day(spark, path).filter(hi.day_partition_filter(d.PERIOD_START, d.PERIOD_END))
     plan = _plan(t, capsys)
     assert "PartitionFilters: [" in plan and "booking_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_graph_is_shuffled_once_by_subject(spark, small_dir, capsys):
+    triples = gr.run_transaction_triples(spark, small_dir)
+    for df in (triples,):
+        plan = _plan(df, capsys).split("\n(1) ")[0]
+        # Repeats are removed after the exchange only, so no task holds the triples of a whole file.
+        assert plan.count("Exchange") == 1
+        assert "Aggregate" not in plan.split("Exchange")[1]
