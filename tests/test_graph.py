@@ -207,6 +207,19 @@ def test_fixture_triple_counts(spark):
     assert g.risk_profile_triples(profiles, BASE, "v#", now).count() == 78
 
 
+def test_exports_are_compressed_and_hold_the_returned_rows(spark, small_dir, tmp_path):
+    import glob
+    import gzip
+
+    def text(folder):
+        parts = glob.glob(f"{folder}/part-*")
+        assert parts and all(f.endswith(".gz") for f in parts)
+        return sorted("".join(gzip.open(f, "rt", encoding="utf-8", newline="").read() for f in parts).split("\n"))
+
+    lines = [r[0] for r in p.run_export_graph_ntriples(spark, small_dir, out_dir=str(tmp_path / "nt")).collect()]
+    assert text(tmp_path / "nt") == sorted([*lines, ""]) and len(set(lines)) == len(lines)
+
+
 def test_conflicting_and_repeated_rows_give_a_set(spark):
     t0 = d.NOW.replace(tzinfo=None)
     rows = [("T1", "a@x.io", "k", None, Decimal("1.00"), "failed", t0), (" t1", "a@x.io", "k", None, Decimal("1.00"), "executed", None),
