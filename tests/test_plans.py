@@ -48,7 +48,7 @@ def test_graph_is_shuffled_once_by_subject(spark, small_dir, capsys):
     from paylake.operators import graph as g
 
     triples = gr.run_transaction_triples(spark, small_dir)
-    for df in (triples, g.ntriples_lines(triples, repeats=False)):
+    for df in (triples, g.ntriples_lines(triples, repeats=False), g.turtle_blocks(triples, repeats=False)):
         plan = _plan(df, capsys).split("\n(1) ")[0]
         # Repeats are removed after the exchange only, so no task holds the triples of a whole file.
         assert plan.count("Exchange") == 1
