@@ -220,6 +220,8 @@ def test_exports_are_compressed_and_hold_the_returned_rows(spark, small_dir, tmp
     assert text(tmp_path / "nt") == sorted([*lines, ""]) and len(set(lines)) == len(lines)
     blocks = [r[0] for r in p.run_export_graph_turtle(spark, small_dir, out_dir=str(tmp_path / "ttl")).collect()]
     assert text(tmp_path / "ttl") == sorted(["", *"\n".join(blocks).split("\n")])
+    p.run_churn_refresh(spark, small_dir, out_root=str(tmp_path / "churn"))
+    assert text(glob.glob(f"{tmp_path}/churn/*/ntriples")[0]) == sorted([*lines, ""])
 
 
 def test_conflicting_and_repeated_rows_give_a_set(spark):
