@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -87,18 +87,26 @@ def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def of_shelf(queries: list[tuple[int, np.ndarray, np.ndarray]], words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The queries with only those terms that occur in ``words`` (ascending), each given by its position there."""
+    for query, terms, weights in queries:
+        at = np.searchsorted(words, terms)
+        found = words[np.minimum(at, len(words) - 1)] == terms
+        yield query, at[found], weights[found]
+
+
 def best_of_shelf(doc: np.ndarray, term: np.ndarray, stratum: np.ndarray, impact: np.ndarray, order_id: np.ndarray,
-                  queries: list[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                  queries: Iterable[tuple[int, np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Query, documents and scores: the ``k`` best of a shelf for each query; of equal scores the smaller ``order_id`` comes first.
 
     Postings are sorted by term, stratum and tf. ``queries`` gives the numbers of a
     query's terms, ascending, and their weights.
     """
     strata = int(stratum.max()) + 1
-    lists, first = np.unique(term * strata + stratum, return_index=True)
+    first = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (stratum[1:] != stratum[:-1])))
     last = np.append(first[1:], len(term))
     # The last posting of a list has its largest impact.
-    list_term, list_stratum, bound = lists // strata, lists % strata, impact[last - 1]
+    list_term, list_stratum, bound = term[first], stratum[first], impact[last - 1]
     scores = np.zeros(len(order_id), np.int64)
     for query, terms, weights in queries:
         low, high = np.searchsorted(list_term, terms), np.searchsorted(list_term, terms, "right")
@@ -154,17 +162,25 @@ def search(index: Index, items: DataFrame, k: int = 10) -> DataFrame:
         queries = spark.sparkContext.broadcast([(int(q[0, 0]), q[:, 1], q[:, 2]) for q in groups if len(q)])
 
         def best(table: pa.Table) -> pa.Table:
-            row, order_id, m, tf, term = (table[c].to_numpy() for c in ("row", "order_id", "m", "tfs", "number"))
-            _, one, doc = np.unique(row, return_index=True, return_inverse=True)
-            order_id = order_id[one]
-            sort = np.lexsort((tf, m, term))
-            doc, term, m, tf = doc[sort], term[sort], m[sort], tf[sort]
-            _, stratum = np.unique(m, return_inverse=True)
+            # Columns are taken one by one and kept as small numbers, since a shelf has many postings.
+            _, one, doc = np.unique(table["row"].to_numpy(), return_index=True, return_inverse=True)
+            order_id, height = (table[c].take(pa.array(one)).to_numpy() for c in ("order_id", "m"))
+            heights, level = np.unique(height, return_inverse=True)
+            doc, level = doc.astype(np.int32), level.astype(np.int32)
+            words, term = np.unique(table["number"].to_numpy(), return_inverse=True)
+            term, tf = term.astype(np.int32), table["tfs"].to_numpy().astype(np.int32)
+            sort = np.lexsort((tf, level[doc], term)).astype(np.int32)
+            doc, term, tf = doc[sort], term[sort], tf[sort]
+            del sort
+            stratum = level[doc]
             # One impact for each tf of a stratum.
             highest = int(tf.max()) + 1
-            kinds, same = np.unique(m * highest + tf, return_inverse=True)
-            impact = 1_000_000_000 * (kinds % highest) // (1000 * (kinds % highest) + 8 * (kinds // highest))
-            out = [(np.full(len(d), q), order_id[d], s) for q, d, s in best_of_shelf(doc, term, stratum, impact[same], order_id, queries.value, k)]
+            kinds, same = np.unique(stratum * np.int64(highest) + tf, return_inverse=True)
+            del tf
+            impact = 1_000_000_000 * (kinds % highest) // (1000 * (kinds % highest) + 8 * heights[kinds // highest])
+            impact = impact[same].astype(np.int32)
+            del same
+            out = [(np.full(len(d), q), order_id[d], s) for q, d, s in best_of_shelf(doc, term, stratum, impact, order_id, of_shelf(queries.value, words), k)]
             return pa.table([np.concatenate(c) for c in zip(*out)], ["query", "order_id", "score"])
 
         shelf = F.pmod(F.xxhash64("row"), F.lit(shelves)).alias("shelf")

@@ -61,3 +61,19 @@ def test_best_documents(spark, monkeypatch, shelf, terms_at_once):
 def test_nothing_to_find(spark, docs, items):
     index = lexical_search.build_index(spark.createDataFrame(docs, "doc_id long, text string"))
     assert lexical_search.search(index, spark.createDataFrame(items, "item_id long, text string")).collect() == []
+
+
+def test_ranking_a_shelf_needs_little_more_than_its_postings():
+    import tracemalloc
+
+    import numpy as np
+
+    n = 1_000_000
+    term, stratum, impact = (a.astype(np.int32) for a in (np.arange(n) // 10_000, np.arange(n) % 10_000 // 200, np.full(n, 7)))
+    doc = (np.arange(n) % 10_000).astype(np.int32)
+    tracemalloc.start()
+    best = list(lexical_search.best_of_shelf(doc, term, stratum, impact, np.arange(10_000), [(1, np.array([3, 5]), np.array([2, 1]))], 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(q, d.tolist(), s.tolist()) for q, d, s in best] == [(1, [0, 1], [21, 21])]
+    assert peak < 8 * n
