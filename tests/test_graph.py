@@ -234,3 +234,25 @@ def test_conflicting_and_repeated_rows_give_a_set(spark):
     # Type, source, ingestion time, amount, date and debtor once; two ids as stored and two statuses.
     assert len(got) == len(set(got)) == 10
     assert {r[3] for r in got if r[2] == "v#transactionId"} == {"T1", " t1"}
+
+
+def test_tasks_of_the_graph_stay_small_when_tables_grow(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    cps = spark.range(450_000).select(F.concat(F.lit("C"), "id").alias("counterparty_id"), F.lit("Shop").alias("counterparty_name"),
+                                      F.lit("merchant").alias("counterparty_type"))
+    # More tasks than the session's four shuffle partitions.
+    assert g.counterparty_triples(cps, BASE, "v#", d.NOW).rdd.getNumPartitions() == 5
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    text = F.sha2(F.col("id").cast("string"), 256)
+    triples = spark.range(0, 450_000, 1, 8).select(F.lit("g").alias("graph"), text.alias("subject"), F.lit("p").alias("predicate"),
+                                                   F.reverse(text).alias("object"), F.lit("iri").alias("object_kind"), F.lit(None).cast("string").alias("datatype"))
+    g.write_triples(triples, str(tmp_path / "store"))
+    # One predicate of some 40 MB is sorted and stored by several tasks.
+    assert len(glob.glob(f"{tmp_path}/store/graph=g/predicate=p/part-*")) > 1
+    assert g.read_triples(spark, str(tmp_path / "store")).count() == 450_000
+    assert spark.conf.get(size, None) == before
